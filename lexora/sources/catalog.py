@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -121,134 +121,139 @@ def _distinct_by_id(df: DataFrame) -> DataFrame:
     return df.repartition("id").dropDuplicates()
 
 
-def _name_rules(df: DataFrame, relation: str) -> DataFrame:
-    return df.select(
-        F.lit(relation).alias("relation"),
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(F.col("name").isNull(), F.lit("null_name")),
-                    F.when(F.length("name") > MAX_NAME_LENGTH, F.lit("name_too_long")),
-                )
+def _own_flags(df: DataFrame) -> DataFrame:
+    """Distinct rows with the rules that a row breaks on its own (array ``_rules``)."""
+    d = _distinct_by_id(df)
+    n_rows = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    return d.withColumn(
+        "_rules",
+        F.array_compact(
+            F.array(
+                F.when(n_rows > 1, F.lit("duplicate_id")),
+                F.when(F.col("name").isNull(), F.lit("null_name")),
+                F.when(F.length("name") > MAX_NAME_LENGTH, F.lit("name_too_long")),
             )
-        ).alias("rule"),
-        F.col("id"),
+        ),
     )
 
 
-def _duplicate_ids(distinct: DataFrame, relation: str) -> DataFrame:
-    return (
-        distinct.groupBy("id")
-        .count()
-        .where(F.col("count") > 1)
-        .select(F.lit(relation).alias("relation"), F.lit("duplicate_id").alias("rule"), "id")
-    )
+def _add_rule(df: DataFrame, cond, rule: str) -> DataFrame:
+    return df.withColumn("_rules", F.when(cond, F.array_append("_rules", F.lit(rule))).otherwise(F.col("_rules")))
 
 
-def validate_catalog(raw: Catalog) -> DataFrame:
-    """All rule violations as (relation, rule, id), one row per holding triple.
+def _status(df: DataFrame, key: str) -> DataFrame:
+    """(key, _kept) per raw id of a flagged relation: present, and whether it is kept."""
+    return df.groupBy(F.col("id").alias(key)).agg(F.min("_kept").alias("_kept"))
 
-    Exact repeated rows count once.  Foreign keys are checked against every raw
-    id, whatever that row's own violations.
+
+@dataclass
+class FlaggedCatalog:
+    """Distinct raw rows of each relation with ``_rules`` (own and foreign-key violations)
+    and ``_kept`` (the row is in the clean catalog)."""
+
+    owners: DataFrame
+    schemas: DataFrame
+    tables: DataFrame
+    columns: DataFrame
+
+    def relation(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+
+def flag_catalog(raw: Catalog) -> FlaggedCatalog:
+    """One pass per relation: own rules by id, then foreign keys against parent status.
+
+    A parent status table has one row per parent id; owners and schemas are
+    small, and adaptive execution broadcasts a status table only when its
+    measured size is under the threshold.
     """
-    d = {r: _distinct_by_id(raw.relation(r)) for r in RELATIONS}
-    parts = []
-    for r in RELATIONS:
-        parts.append(_duplicate_ids(d[r], r))
-        parts.append(_name_rules(d[r], r))
-    owners_by_email = d["owners"].select("id", "email").distinct()
-    shared = owners_by_email.groupBy("email").agg(F.countDistinct("id").alias("n")).where("n > 1")
-    parts.append(
-        owners_by_email.join(shared, "email", "left_semi").select(
-            F.lit("owners").alias("relation"), F.lit("duplicate_email").alias("rule"), "id"
-        )
-    )
-    schema_ids = raw.schemas.select(F.col("id").alias("schema_id")).distinct()
-    owner_ids = raw.owners.select(F.col("id").alias("owner_id")).distinct()
-    table_ids = raw.tables.select(F.col("id").alias("table_id")).distinct()
-    t = d["tables"]
-    parts.append(
-        t.join(schema_ids, "schema_id", "left_anti").select(
-            F.lit("tables").alias("relation"), F.lit("orphan_schema").alias("rule"), "id"
-        )
-    )
-    parts.append(
-        t.where(F.col("owner_id").isNotNull())
-        .join(owner_ids, "owner_id", "left_anti")
-        .select(F.lit("tables").alias("relation"), F.lit("orphan_owner").alias("rule"), "id")
-    )
-    parts.append(
-        d["columns"]
-        .join(table_ids, "table_id", "left_anti")
-        .select(F.lit("columns").alias("relation"), F.lit("orphan_table").alias("rule"), "id")
-    )
+    o = _own_flags(raw.owners)
+    # an email shared by two ids breaks the rule for both (owners are the smallest relation)
+    email_ids = F.size(F.collect_set("id").over(Window.partitionBy("email")))
+    o = _add_rule(o, email_ids > 1, "duplicate_email")
+    o = o.withColumn("_kept", F.min(F.size("_rules") == 0).over(Window.partitionBy("id")))
+    s = _own_flags(raw.schemas)
+    s = s.withColumn("_kept", F.min(F.size("_rules") == 0).over(Window.partitionBy("id")))
+    t = _own_flags(raw.tables)
+    t = t.join(_status(s, "schema_id").withColumnRenamed("_kept", "_s_kept"), "schema_id", "left")
+    t = t.join(_status(o, "owner_id").withColumnRenamed("_kept", "_o_kept"), "owner_id", "left")
+    t = _add_rule(t, F.col("_s_kept").isNull(), "orphan_schema")
+    t = _add_rule(t, F.col("owner_id").isNotNull() & F.col("_o_kept").isNull(), "orphan_owner")
+    t = t.withColumn(
+        "_kept",
+        F.min(F.size("_rules") == 0).over(Window.partitionBy("id"))
+        & F.coalesce(F.col("_s_kept"), F.lit(False))
+        & (F.col("owner_id").isNull() | F.coalesce(F.col("_o_kept"), F.lit(False))),
+    ).drop("_s_kept", "_o_kept")
+    c = _own_flags(raw.columns)
+    c = c.join(_status(t, "table_id").withColumnRenamed("_kept", "_t_kept"), "table_id", "left")
+    c = _add_rule(c, F.col("_t_kept").isNull(), "orphan_table")
+    c = c.withColumn(
+        "_kept",
+        F.min(F.size("_rules") == 0).over(Window.partitionBy("id")) & F.coalesce(F.col("_t_kept"), F.lit(False)),
+    ).drop("_t_kept")
+    return FlaggedCatalog(o, s, t, c)
+
+
+def violations_of(flagged: FlaggedCatalog) -> DataFrame:
+    parts = [
+        flagged.relation(r).select(F.lit(r).alias("relation"), F.explode("_rules").alias("rule"), "id")
+        for r in RELATIONS
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
+def validate_catalog(raw: Catalog) -> DataFrame:
+    """All rule violations as (relation, rule, id), one row per holding triple.
+
+    Exact repeated rows count once.  Foreign keys are checked against every raw
+    id, whatever that row's own violations.
+    """
+    return violations_of(flag_catalog(raw))
+
+
 @dataclass
 class CleanResult:
     clean: Catalog
-    distinct: dict[str, DataFrame]
-    violations: DataFrame
-
-
-def clean_relations(
-    owners: DataFrame, schemas: DataFrame, tables: DataFrame, columns: DataFrame, violations: DataFrame
-) -> Catalog:
-    """Drop every id with a violation, then cascade: a table needs a kept schema and
-    (if owned) a kept owner, a column a kept table.  The rules form a tree, so one
-    pass in parent-to-child order reaches the fixed point."""
-
-    def bad(rel: str) -> DataFrame:
-        return violations.where(F.col("relation") == rel).select("id").distinct()
-
-    o = owners.join(bad("owners"), "id", "left_anti")
-    s = schemas.join(bad("schemas"), "id", "left_anti")
-    # the left join keeps unowned tables; owned tables need a kept owner
-    kept_owner_ids = o.select(F.col("id").alias("_oid"))
-    t = tables.join(bad("tables"), "id", "left_anti").join(
-        s.select(F.col("id").alias("schema_id")), "schema_id", "left_semi"
-    )
-    t = t.join(kept_owner_ids, t["owner_id"] == kept_owner_ids["_oid"], "left_outer").where(
-        F.col("owner_id").isNull() | F.col("_oid").isNotNull()
-    ).drop("_oid")
-    c = columns.join(bad("columns"), "id", "left_anti").join(
-        t.select(F.col("id").alias("table_id")), "table_id", "left_semi"
-    )
-    return Catalog(
-        o.select(*OWNERS_SCHEMA.fieldNames()),
-        s.select(*SCHEMAS_SCHEMA.fieldNames()),
-        t.select(*TABLES_SCHEMA.fieldNames()),
-        c.select(*COLUMNS_SCHEMA.fieldNames()),
-    )
+    flagged: FlaggedCatalog
+
+    @property
+    def distinct(self) -> dict[str, DataFrame]:
+        return {r: self.flagged.relation(r).drop("_rules", "_kept") for r in RELATIONS}
+
+    @property
+    def violations(self) -> DataFrame:
+        return violations_of(self.flagged)
 
 
 def clean_catalog(raw: Catalog) -> CleanResult:
-    """The clean catalog: distinct raw rows whose id breaks no rule and whose parents are kept."""
-    violations = validate_catalog(raw)
-    distinct = {r: _distinct_by_id(raw.relation(r)) for r in RELATIONS}
-    clean = clean_relations(distinct["owners"], distinct["schemas"], distinct["tables"], distinct["columns"], violations)
-    return CleanResult(clean, distinct, violations)
+    """The clean catalog: distinct raw rows whose id breaks no rule and whose parents are kept.
+
+    The rules form a tree (owners and schemas, then tables, then columns), so
+    one pass from parents to children reaches the fixed point.
+    """
+    f = flag_catalog(raw)
+    schemas = {"owners": OWNERS_SCHEMA, "schemas": SCHEMAS_SCHEMA, "tables": TABLES_SCHEMA, "columns": COLUMNS_SCHEMA}
+    clean = Catalog(
+        **{r: f.relation(r).where(F.col("_kept")).select(*schemas[r].fieldNames()) for r in RELATIONS}
+    )
+    return CleanResult(clean, f)
 
 
 def quarantined_rows(result: CleanResult) -> dict[str, DataFrame]:
-    """Distinct raw rows left out of the clean catalog, each with its rules.
+    """Distinct raw rows left out of the clean catalog, each with the rules of its id.
 
     Rows removed only because a parent was removed carry the rule ``parent_quarantined``.
     """
     out = {}
     for r in RELATIONS:
-        rules = (
-            result.violations.where(F.col("relation") == r)
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-        )
-        # a kept id has exactly one distinct row, so rows are dropped exactly when their id is
-        dropped = result.distinct[r].join(result.clean.relation(r).select("id"), "id", "left_anti")
-        out[r] = dropped.join(rules, "id", "left").withColumn(
-            "rules", F.coalesce(F.col("rules"), F.array(F.lit("parent_quarantined")))
+        f = result.flagged.relation(r)
+        rules = f.groupBy("id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("_rules")))).alias("rules"))
+        dropped = f.where(~F.col("_kept")).drop("_rules", "_kept").join(rules, "id", "left")
+        out[r] = dropped.withColumn(
+            "rules", F.when(F.size("rules") > 0, F.col("rules")).otherwise(F.array(F.lit("parent_quarantined")))
         )
     return out

@@ -218,13 +218,9 @@ valid AS (
          schema_id AS raw_schema_id, table_id AS raw_table_id
   FROM checked WHERE reason IS NULL),
 latest AS (
-  SELECT entity_type, entity_id,
-         arg_max(version, (version, change_id)) AS version, arg_max(op, (version, change_id)) AS op,
-         arg_max(changed_at, (version, change_id)) AS changed_at, arg_max(name, (version, change_id)) AS name,
-         arg_max(description, (version, change_id)) AS description,
-         arg_max(parent_id, (version, change_id)) AS parent_id, arg_max(owner_id, (version, change_id)) AS owner_id,
-         count(*) AS n_changes
-  FROM valid GROUP BY entity_type, entity_id)
+  SELECT entity_type, entity_id, version, op, changed_at, name, description, parent_id, owner_id, n_changes
+  FROM (SELECT *, count(*) OVER (PARTITION BY entity_type, entity_id) AS n_changes FROM valid)
+  QUALIFY row_number() OVER (PARTITION BY entity_type, entity_id ORDER BY version DESC, change_id DESC) = 1)
 """
 
 CHANGE_FEED_QUARANTINE = _VALID_CHANGES_CTE + "SELECT change_id, reason FROM checked WHERE reason IS NOT NULL"
@@ -275,7 +271,7 @@ SELECT coalesce(b.entity_type, a.entity_type) AS entity_type, coalesce(b.entity_
             ELSE list_filter([CASE WHEN b.name IS DISTINCT FROM a.name THEN 'name' END,
                               CASE WHEN b.description IS DISTINCT FROM a.description THEN 'description' END,
                               CASE WHEN b.parent_id IS DISTINCT FROM a.parent_id THEN 'parent_id' END,
-                              CASE WHEN b.owner_id IS DISTINCT FROM a.owner_id THEN 'owner_id' END], x -> x IS NOT NULL)
+                              CASE WHEN b.owner_id IS DISTINCT FROM a.owner_id THEN 'owner_id' END], lambda x: x IS NOT NULL)
        END AS changed_fields
 FROM clean_entities b FULL OUTER JOIN after_entities a ON a.entity_type = b.entity_type AND a.entity_id = b.entity_id
 WHERE b.entity_id IS NULL OR a.entity_id IS NULL
