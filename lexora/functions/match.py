@@ -62,10 +62,11 @@ def _item_present(item: Item) -> Column:
     def at_start(x: Column) -> Column:
         cond = x["lexeme"] == first
         for lex, off in rest:
-            cond = cond & (F.try_element_at(F.col("_lexmap"), x["pos"] + off) == lex)
+            cond = cond & F.coalesce(F.try_element_at(F.col("_lexmap"), x["pos"] + off) == lex, F.lit(False))
         return cond
 
-    return F.exists(F.col("_occ"), at_start)
+    # a missing neighbour must count as false, not NULL, or a negated phrase would drop the row
+    return F.coalesce(F.exists(F.col("_occ"), at_start), F.lit(False))
 
 
 def with_match(df: DataFrame, pq: ParsedQuery, vec: str = "search_vector", out: str = "matched") -> DataFrame:
