@@ -134,3 +134,24 @@ def test_documents_search_brute_force(spark, data_dir):
         got = jobs.documents_search(spark, root, q).orderBy("position").collect()
         assert [(r.doc_id, r.r, r.position) for r in got] == [(a, pytest.approx(b), c) for a, b, c in want], q
         assert all(r.total_count == len(scored) for r in got)
+
+
+def test_batch_search_equals_single_search(spark, golden_index):
+    from lexora.plans import requests as rq
+    from lexora.plans.search import search
+
+    # a made-up request log over the golden catalog, with tricky query shapes
+    qs = ["user", "User", "user or -user", "user -user", "-user", '-"user account"', "user account",
+          '"user account"', "user OR customer", "(user OR customer) AND email", "the", "user_account"]
+    rows = []
+    for i, q in enumerate(qs):
+        rows.append((2 * i + 1, None, q, None, None, None, 1, 4))
+        rows.append((2 * i + 2, None, q, 2, None, True, 2, 3))
+    reqs = spark.createDataFrame(rows, rq.REQUESTS_SCHEMA)
+    got = {}
+    for r in rq.search_batch(golden_index, rq.validate_requests(reqs)).collect():
+        got.setdefault(r.request_id, []).append((r.position, r.result_type, r.entity_id, r.rank, r.total_count))
+    for rid, _, q, owner, schema, _, page_no, size in rows:
+        want = search(golden_index, q, owner, schema, True, page_no, size).select(
+            "position", "result_type", "entity_id", "rank", "total_count").collect()
+        assert sorted(got.get(rid, [])) == sorted(tuple(w) for w in want), (rid, q)
