@@ -2,24 +2,52 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made: list[tuple[SparkSession, str]] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Where that is unset, a folder in the warehouse, which is shared as well.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder; what a job writes there goes when the process ends."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/lexora-table-{uuid.uuid4().hex}"
+    _made.append((spark, path))
+    return path
+
+
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a table that no later step reads; only paths from ``scratch_path`` are accepted."""
+    _made.remove((spark, path))
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
+@atexit.register
+def _delete_all_scratch() -> None:
+    for spark, path in list(_made):
+        with contextlib.suppress(Exception):  # the JVM may have ended first
+            delete_scratch(spark, path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -27,10 +55,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor costs a re-read, not a recomputation.  Parquet keeps nested
     columns compact, which the row-serialized RDD checkpoint does not.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/lexora-table-{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stream_source(spark: SparkSession, reader, path: str):
