@@ -12,16 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexora.llm.shared import may_be_in, texts_of
 from lexora.session import cut_lineage, scratch_path
 
 STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# The best document has the longest original text, then the smallest id.
-BEST = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"), "doc_id", "file")).alias("best")
+
+
+def _best() -> Column:
+    """The document with the longest original text, then the smallest id."""
+    return F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"), "doc_id", "file")).alias("best")
 
 
 def normalized(text: str = "text") -> Column:
@@ -33,21 +37,18 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def holders(marks: str, schema, state: str) -> DataFrame:
+def holders(spark: SparkSession, marks: str, schema: StructType, state: str) -> DataFrame:
     """Stream the marks written at ``marks`` into the state kept at ``state``; its changed digests.
 
     With the same ``state``, later calls meet the documents of earlier ones and read only new files.
     """
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
     changed = scratch_path(spark)
     usual = spark.conf.get(STORE)
     spark.conf.set(STORE, ROCKSDB)
     try:
         (
             spark.readStream.schema(schema).parquet(marks)
-            .groupBy("digest").agg(BEST, F.count("*").alias("group_size"))
+            .groupBy("digest").agg(_best(), F.count("*").alias("group_size"))
             .writeStream.outputMode("update").option("checkpointLocation", state).trigger(availableNow=True)
             .foreachBatch(lambda rows, n: rows.withColumn("batch", F.lit(n)).write.mode("overwrite").parquet(f"{changed}/{n}"))
             .start().awaitTermination()
@@ -66,6 +67,8 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
 
     Columns: ``doc_id, digest, keep_id, keep_file, group_size, kept``.  Null texts count
     as empty, and equal each other.  Rows that repeat a ``doc_id`` each count and each get a row.
+    ``docs`` is read from one set of files, so that ``keep_file`` can name them (empty for rows in
+    memory); a table joined from several is stored first.
     """
     spark = docs.sparkSession
     texts = texts_of(docs).withColumn("norm", normalized()).withColumn("digest", digest(F.col("norm")))
@@ -74,7 +77,7 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
         "digest", "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars"), F.input_file_name().alias("file")
     ).write.parquet(marks)
     marked = spark.read.parquet(marks)
-    best = cut_lineage(holders(marks, marked.schema, scratch_path(spark)))
+    best = cut_lineage(holders(spark, marks, marked.schema, scratch_path(spark)))
 
     hits = best.where("group_size > 1").select("digest")
     mixed = cut_lineage(
@@ -87,7 +90,7 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
         own = texts.join(mixed, "digest", "left_semi").select(
             "digest", "norm", "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars"), F.input_file_name().alias("file")
         )
-        groups = own.groupBy("digest", "norm").agg(BEST, F.count("*").alias("group_size"))
+        groups = own.groupBy("digest", "norm").agg(_best(), F.count("*").alias("group_size"))
         apart = own.drop("file").join(groups, ["digest", "norm"]).select(
             "digest", "doc_id", F.col("best.doc_id").alias("keep_id"), F.col("best.file").alias("keep_file"), "group_size"
         )
