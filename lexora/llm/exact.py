@@ -19,8 +19,11 @@ from pyspark.sql.types import StructType
 from lexora.llm.shared import may_be_in, texts_of
 from lexora.session import cut_lineage, scratch_path
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else each of the many small stores reserves several MB of disk for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _best() -> Column:
@@ -43,8 +46,9 @@ def holders(spark: SparkSession, marks: str, schema: StructType, state: str) ->
     With the same ``state``, later calls meet the documents of earlier ones and read only new files.
     """
     changed = scratch_path(spark)
-    usual = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKSDB)
+    usual = {key: spark.conf.get(key, None) for key in STORE}
+    for key, value in STORE.items():
+        spark.conf.set(key, value)
     try:
         (
             spark.readStream.schema(schema).parquet(marks)
@@ -54,7 +58,8 @@ def holders(spark: SparkSession, marks: str, schema: StructType, state: str) ->
             .start().awaitTermination()
         )
     finally:
-        spark.conf.set(STORE, usual)
+        for key, value in usual.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     found = spark.read.schema("digest string, best struct<n_chars:int,order:long,doc_id:long,file:string>, group_size long, batch long")
     latest = found.option("recursiveFileLookup", True).parquet(changed)
     return latest.groupBy("digest").agg(F.max(F.struct("batch", "best", "group_size")).alias("last")).select(
