@@ -120,10 +120,7 @@ def with_cover_density(
     def w_of(x: Column) -> Column:
         return F.lit(WEIGHTS[weight]) if weight else weight_of(x["weight"])
 
-    single_cover = pq.has_negation_only_clause or all(
-        len(c.positive) == 1 and len(c.positive[0].terms) == 1 for c in pq.clauses
-    )
-    if single_cover:
+    if pq.sums_weights:
         r = F.aggregate(F.col("_pocc"), F.lit(0.0), lambda a, x: a + w_of(x))
         return df.withColumn(out, F.round(r, 6)).drop("_pocc")
 
@@ -163,8 +160,9 @@ def with_cover_density(
             new_l.append(F.when(ends, start).otherwise(acc[f"L{k}"]).cast("int"))
         per_clause = []
         for c in pq.clauses:
-            if not c.positive:
-                per_clause.append(e)
+            if not c.positive:  # the entry alone satisfies it unless it is what the clause excludes
+                excluded = [i.terms[0][0] for i in c.negative if len(i.terms) == 1]
+                per_clause.append(F.when(x["lexeme"].isin(excluded), -1).otherwise(e))
             else:
                 per_clause.append(_least([new_l[items.index(it)] for it in c.positive]))
         b = _greatest(per_clause)

@@ -69,6 +69,13 @@ class ParsedQuery:
     def has_negation_only_clause(self) -> bool:
         return any(not c.positive for c in self.clauses)
 
+    @property
+    def sums_weights(self) -> bool:
+        """Whether every occurrence of a positive lexeme is a cover of its own."""
+        alone = all(len(c.positive) == 1 and len(c.positive[0].terms) == 1 for c in self.clauses if c.positive)
+        excluded = {lx for c in self.clauses if not c.positive for i in c.negative for lx in i.lexemes}
+        return (alone or self.has_negation_only_clause) and not excluded & set(self.positive_lexemes)
+
     @property
     def has_phrase(self) -> bool:
         return any(len(i.terms) > 1 for c in self.clauses for i in c.items)
@@ -90,7 +97,7 @@ def _lex(q: str):
     i, n = 0, len(q)
     while i < n:
         ch = q[i]
-        if ch.isspace():
+        if ch.isspace() or ch in "()":  # parentheses before an item only separate
             i += 1
             continue
         if ch == '"':

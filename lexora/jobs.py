@@ -228,7 +228,10 @@ def index_upsert(spark: SparkSession, root: str, out: str | None = None) -> Data
 
     out = out or work_dir(spark, "index")
     state = IndexState.create(spark, clean(spark, root), out)
-    state.apply_batch(changes(spark, root), "feed")
+    feed = changes(spark, root)
+    # A feed with other rows has another tag, so only the same feed is skipped when it comes again.
+    rows, seen = feed.agg(F.count("*"), F.bit_xor(F.xxhash64("change_id", "version"))).first()
+    state.apply_batch(feed, f"feed-{rows}-{(seen or 0) & (1 << 64) - 1:x}")
     return state.read_postings().select("lexeme", "entity_type", "entity_id", "positions")
 
 
@@ -466,14 +469,14 @@ def search_unified(spark, root, q: str = "customer", owner_id=None, schema_id=No
     return un.search_unified(un.unified_view(indexed(spark, root)), q, owner_id, schema_id, page_no, page_size)
 
 
-def search_expanded(spark, root, q: str = "customer", owner_id=None, schema_id=None, page_no=1, page_size=20):
-    return un.search_expanded(un.unified_view(indexed(spark, root)), q, owner_id, schema_id, page_no, page_size)
+def search_with_parents(spark, root, q: str = "customer", owner_id=None, schema_id=None, page_no=1, page_size=20):
+    return un.search_with_parents(un.unified_view(indexed(spark, root)), q, owner_id, schema_id, page_no, page_size)
 
 
 def trigram_similarity(spark, root, text: str = "custmer", threshold: float = 0.3):
     e = _named_entities(clean(spark, root))
     return with_similarity(e, "name", text).where(F.col("similarity") >= threshold).select(
-        "entity_type", "entity_id", "similarity"
+        "entity_type", "entity_id", F.round("similarity", 6).alias("similarity")
     )
 
 

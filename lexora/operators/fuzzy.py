@@ -44,10 +44,10 @@ def trigrams(text: Column) -> Column:
 
 
 def similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two trigram arrays, rounded to 6 places."""
+    """Jaccard similarity of two trigram arrays; round it after comparing it with a threshold."""
     inter = F.size(F.array_intersect(a, b))
     union = F.size(F.array_union(a, b))
-    return F.round(F.when(union == 0, F.lit(0.0)).otherwise(inter / union), 6)
+    return F.when(union == 0, F.lit(0.0)).otherwise(inter / union)
 
 
 def with_similarity(df: DataFrame, name_col: str, text: str, out: str = "similarity") -> DataFrame:
@@ -75,7 +75,7 @@ def similar_by_postings(postings: DataFrame, text: str, threshold: float = SIMIL
     shared = postings.where(F.col("trigram").isin(tset)).groupBy("entity_type", "entity_id").agg(
         F.count(F.lit(1)).alias("_shared"), F.first("n_trigrams").alias("_n")
     )
-    sim = F.round(F.col("_shared") / (F.col("_n") + len(tset) - F.col("_shared")), 6)
+    sim = F.col("_shared") / (F.col("_n") + len(tset) - F.col("_shared"))
     return shared.select("entity_type", "entity_id", sim.alias("similarity")).where(F.col("similarity") >= threshold)
 
 

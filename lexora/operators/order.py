@@ -1,9 +1,8 @@
 """Ordering, positions and pages without a single-partition window.
 
-``with_positions`` numbers rows 1..n in a total order across all partitions:
-a range-partitioned sort, then per-partition counts (one row per partition,
-so broadcasting them is bounded) turned into offsets.  ``page`` takes the
-bounded top-k path for shallow pages and the positioned path for deep ones.
+``with_positions`` numbers rows 1..n in a total order across all partitions: the
+rows are sorted and stored once, and per-partition counts of that stored
+table (one row each) become offsets.
 """
 
 from __future__ import annotations
@@ -11,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Pages ending at or below this position are taken with a top-k sort.
-TOP_K_LIMIT = 100_000
+from lexora.session import cut_lineage
 
 
 def with_positions(df: DataFrame, order: list[Column], out: str = "position") -> DataFrame:
-    """Add a 1-based position in ``order`` (which must be a total order)."""
-    tagged = (
+    """Add a 1-based position in ``order`` (which must be a total order).
+
+    Counts and numbers come from the same stored rows, because a second sort may
+    split them into other partitions.
+    """
+    tagged = cut_lineage(
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -44,13 +46,10 @@ def top_k_positions(df: DataFrame, order: list[Column], k: int, out: str = "posi
 
 def page(df: DataFrame, order: list[Column], page_no: int, page_size: int, out: str = "position") -> DataFrame:
     """Rows at positions (page-1)*size+1 .. page*size."""
-    lo = (page_no - 1) * page_size
-    hi = page_no * page_size
-    if hi <= TOP_K_LIMIT:
-        ranked = top_k_positions(df, order, hi, out)
-    else:
-        ranked = with_positions(df, order, out)
-    return ranked.where((F.col(out) > lo) & (F.col(out) <= hi))
+    before = (page_no - 1) * page_size
+    rows = df.orderBy(*order).offset(before).limit(page_size)
+    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")  # over one page
+    return rows.withColumn(out, place + before)
 
 
 def attach_count(df: DataFrame, counted: DataFrame, out: str = "total_count") -> DataFrame:

@@ -84,9 +84,10 @@ def _write_pointer(spark: SparkSession, root: str, snap: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(os.path.basename(snap).encode("utf-8")))
     out.close()
-    if fs.exists(path):
-        fs.delete(path, False)
-    fs.rename(tmp, path)
+    overwrite = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    overwrite[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
+    path, tmp = fs.makeQualified(path), fs.makeQualified(tmp)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), conf).rename(tmp, path, overwrite)
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str:
@@ -147,18 +148,13 @@ def search_unified(view: DataFrame, q: str, owner_id=None, schema_id=None, page_
     return paged.select(*FLAT_COLUMNS)
 
 
-CANDIDATE_CAP = 10_000
-
-
-def search_expanded(view: DataFrame, q: str, owner_id=None, schema_id=None, page_no: int = 1,
+def search_with_parents(view: DataFrame, q: str, owner_id=None, schema_id=None, page_no: int = 1,
                     page_size: int = 20, factor: float = 0.8) -> DataFrame:
-    """The first 10,000 flat hits (a fixed cap of the design) plus each candidate column's
-    table at ``factor`` x its best column rank, paged together."""
+    """All flat hits plus the table of each matching column at ``factor`` x its best column rank, paged together."""
     hits = flat_hits(view, q, owner_id, schema_id)
-    cands = page(hits, flat_order(), 1, CANDIDATE_CAP).drop("position")
-    cand_cols = cands.where(F.col("result_type") == "column")
+    cand_cols = hits.where(F.col("result_type") == "column")
     best = cand_cols.groupBy("table_id").agg(F.max("rank").alias("_best"))
-    cand_tables = cands.where(F.col("result_type") == "table").select(F.col("entity_id").alias("table_id"))
+    cand_tables = hits.where(F.col("result_type") == "table").select(F.col("entity_id").alias("table_id"))
     missing = best.join(cand_tables, "table_id", "left_anti")
     tables = view.where(F.col("result_type") == "table")
     added = tables.join(missing.withColumnRenamed("table_id", "entity_id"), "entity_id", "inner").select(
@@ -170,7 +166,7 @@ def search_expanded(view: DataFrame, q: str, owner_id=None, schema_id=None, page
     )
     cols = ["result_type", "entity_id", "name", "name_highlight", "description_highlight", "rank", "schema_id",
             "table_id", "column_id", "owner_id"]
-    combined = cands.select(*cols).unionByName(added.select(*cols))
+    combined = hits.select(*cols).unionByName(added.select(*cols))
     paged = attach_count(page(combined, flat_order(), page_no, page_size), combined)
     return paged.select(*FLAT_COLUMNS)
 
@@ -194,7 +190,7 @@ def search_hybrid(view: DataFrame, q: str, fuzzy_text: str, threshold: float = 0
     )
     out = cand.select(
         "entity_type", "entity_id", "name",
-        F.coalesce(F.col("similarity"), F.lit(0.0)).alias("fuzzy_score"),
+        F.round(F.coalesce(F.col("similarity"), F.lit(0.0)), 6).alias("fuzzy_score"),
         frequency_rank(pq, F.col("search_vector")).alias("fts_score"),
     ).withColumn("score", F.round(F.greatest("fuzzy_score", "fts_score"), 6))
     return with_positions(out, hybrid_order()).select(
@@ -215,5 +211,5 @@ def build_view(cat: Catalog) -> DataFrame:
 
 __all__ = [
     "unified_view", "write_snapshot", "read_view", "read_view_postings", "current_snapshot", "search_unified",
-    "search_expanded", "search_hybrid", "rank_frequency", "build_view", "with_entity_vector", "refresh_view",
+    "search_with_parents", "search_hybrid", "rank_frequency", "build_view", "with_entity_vector", "refresh_view",
 ]

@@ -22,8 +22,11 @@ def test_lookup_pushes_lexeme_filter(spark, golden):
 
 def test_positions_avoid_single_partition_window(spark):
     df = spark.range(1000).withColumn("k", F.col("id") % 7)
-    plan = _plan(with_positions(df, [F.col("k").asc(), F.col("id").asc()]))
-    assert "rangepartitioning" in plan.lower()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows end in one task
+    try:
+        assert len(with_positions(df, [F.col("k").asc(), F.col("id").asc()]).inputFiles()) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     rows = with_positions(df, [F.col("k").asc(), F.col("id").asc()]).orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, 1001))
     assert [(r.k, r.id) for r in rows] == sorted((i % 7, i) for i in range(1000))
