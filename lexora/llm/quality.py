@@ -111,16 +111,18 @@ class Scorer(dict):
         return 1 / (1 + math.exp(-x)) if x > -700 else 0.0
 
 
-def learn(labelled: DataFrame, fit_docs: int = 1_500) -> Classifier:
-    """A classifier from rows with ``text`` and ``label`` (0 or 1); rows with another label are left out.
+def learn(docs: DataFrame, labels: DataFrame, fit_docs: int = 1_500) -> Classifier:
+    """A classifier from the texts of ``docs`` and the ``label`` (0 or 1) of each ``doc_id`` in ``labels``.
 
-    About ``fit_docs`` documents of either class, chosen by a hash of ``doc_id``, are read
-    in full and trained on where Spark's driver runs; all of them where there are fewer.
+    About ``fit_docs`` labels of either class, chosen by a hash of ``doc_id``, are looked up
+    in ``docs``; all of them where there are fewer.  Their whole texts are trained on where
+    Spark's driver runs.  Rows with another label are left out.
     """
-    known = texts_of(labelled, "label").where("label in (0, 1)")
+    known = labels.select("doc_id", "label").where("label in (0, 1)")
     sizes = known.groupBy("label").agg(F.count("*").alias("n"))
     fit = known.join(F.broadcast(sizes), "label").where(F.pmod(F.xxhash64("doc_id"), F.col("n")) < fit_docs)
-    rows = sorted(fit.select("doc_id", "text", "label").collect(), key=lambda r: (r.doc_id, r.text or "", r.label))
+    found = texts_of(docs).join(F.broadcast(fit), "doc_id")  # the sample is small, so no text is shuffled
+    rows = sorted(found.select("doc_id", "text", "label").collect(), key=lambda r: (r.doc_id, r.text or "", r.label))
     return Classifier().fit([r.text for r in rows], [r.label for r in rows])
 
 

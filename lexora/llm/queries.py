@@ -66,8 +66,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document; one fold in four is held out of learning to measure accuracy."""
     docs = _documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels.where(_fold(4) != 2), "doc_id")
-    found = quality.score(docs, quality.learn(labelled))
+    found = quality.score(docs, quality.learn(docs, labels.where(_fold(4) != 2)))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -42,9 +42,9 @@ def test_quality_of_held_out_documents(spark):
 def test_quality_of_odd_texts(spark):
     rows = [(1, "plain words here", 1), (2, "### $$$ ###", 0), (3, None, 1), (4, "", None), (5, "x" * 1_000_000, 0)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    scores = {r.doc_id: r.score for r in quality.score(labelled, quality.learn(labelled)).collect()}
+    scores = {r.doc_id: r.score for r in quality.score(labelled, quality.learn(labelled, labelled)).collect()}
     assert scores[1] > 0.5 > scores[2] and scores[3] == scores[4] and all(0 <= s <= 1 for s in scores.values())
-    assert quality.learn(labelled.limit(0)).bias.tolist() == [0, 0]
+    assert quality.learn(labelled, labelled.limit(0)).bias.tolist() == [0, 0]
 
 
 def test_pipeline_keeps_the_columns_and_removes_copies(spark):
