@@ -6,7 +6,8 @@ small Pandas UDF.  Searches call it only on the rows of the returned page.
 Rule: the text is cut into words and separators.  Marked words (their
 numbers come from the search vector, so no re-analysis happens) are grouped
 into runs where neighbours are at most ``max_words`` apart; each run becomes
-an excerpt of at most ``max_words`` words, padded with context on both sides.
+an excerpt of at most ``max_words`` words, padded with context on both sides
+that no other excerpt shows.
 Up to ``max_fragments`` excerpts with the most marks (then the earliest) are
 kept and joined in text order with `` ... ``.  A text without marks gives its
 first ``min_words`` words.
@@ -60,12 +61,12 @@ def fragments(text: str | None, marked: list[int] | None, max_fragments: int = 3
             runs.append([m])
     chosen = sorted(runs, key=lambda r: (-len(r), r[0]))[:max_fragments]
     chosen.sort(key=lambda r: r[0])
-    parts = []
-    for run in chosen:
+    parts, last = [], 0
+    for run, following in zip(chosen, [r[0] for r in chosen[1:]] + [n_words + 1]):
         span = run[-1] - run[0] + 1
         pad = max(0, (max_words - span) // 2)
-        first = max(1, run[0] - pad)
-        last = min(n_words, first + max_words - 1)
+        first = max(last + 1, run[0] - pad)
+        last = min(following - 1, first + max_words - 1)
         parts.append(render(first, last))
     return " ... ".join(parts)
 

@@ -143,17 +143,3 @@ def parse_query(q: str | None, config: str = ENGLISH) -> ParsedQuery:
     if current:
         clauses.append(Clause(tuple(current)))
     return ParsedQuery(q, tuple(clauses))
-
-
-def query_rows(q: str | None, config: str = ENGLISH) -> list[dict]:
-    """Flat form of a parsed query: one dict per (clause, item, term)."""
-    parsed = parse_query(q, config)
-    rows = []
-    for ci, clause in enumerate(parsed.clauses):
-        for ii, item in enumerate(clause.items):
-            for lex, off in item.terms:
-                rows.append(
-                    {"clause": ci, "item": ii, "negated": item.negated, "lexeme": lex,
-                     "offset": off, "max_offset": item.max_offset, "n_terms": len(item.terms)}
-                )
-    return rows

@@ -34,11 +34,13 @@ from lexora.operators.vectors import VECTOR_TYPE, vector_backfill, write_vectors
 from lexora.plans import requests as rq
 from lexora.plans import search as se
 from lexora.plans import unified as un
+from lexora.session import cut_lineage
 from lexora.sources.catalog import (
     RELATIONS,
     Catalog,
     clean_catalog,
     quarantined_rows,
+    read_catalog_snapshot,
     read_raw_catalog,
     validate_catalog,
     write_catalog_snapshot,
@@ -97,7 +99,7 @@ def catalog_load(spark: SparkSession, root: str, out: str | None = None) -> Data
     for r, df in quarantined_rows(res).items():
         df.write.mode("overwrite").parquet(f"{snap}/quarantine/{r}")
     un._write_pointer(spark, out, snap)
-    stored = Catalog(**{r: spark.read.parquet(f"{snap}/clean/{r}") for r in RELATIONS})
+    stored = read_catalog_snapshot(spark, f"{snap}/clean")
     rows = []
     for r in RELATIONS:
         read = raw.relation(r).agg(F.count(F.lit(1)).alias("n"))
@@ -114,12 +116,21 @@ def catalog_load(spark: SparkSession, root: str, out: str | None = None) -> Data
     return union_all(rows)
 
 
-def catalog_append(spark: SparkSession, root: str) -> DataFrame:
-    return ch.append_inserts(clean(spark, root), changes(spark, root))
+def catalog_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the clean catalog to ``out``, add the feed's inserts as further files and return them."""
+    out = out or work_dir(spark, "appended")
+    write_catalog_snapshot(clean(spark, root), out)
+    stored = read_catalog_snapshot(spark, out)
+    added = cut_lineage(ch.append_inserts(stored, changes(spark, root)))
+    ch.append_to_snapshot(added, out)
+    return added
 
 
-def change_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return ch.quarantine_changes(changes(spark, root))
+def change_feed_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the feed's bad rows, whole and with their reason, to ``out``; return their ids and reasons."""
+    out = out or work_dir(spark, "quarantine")
+    ch.write_quarantine(changes(spark, root), out)
+    return spark.read.parquet(out).select("change_id", "reason")
 
 
 def change_feed_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -136,9 +147,16 @@ def _applied(spark: SparkSession, root: str) -> tuple[Catalog, DataFrame]:
     return cat, after
 
 
-def catalog_apply_changes(spark: SparkSession, root: str) -> DataFrame:
+def catalog_apply_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the feed to the clean catalog; ``out`` gets a new snapshot and the bad rows, and then points to them."""
+    out = out or work_dir(spark, "applied")
+    snap = f"{out}/snapshot-{uuid.uuid4().hex}"
+    ch.write_quarantine(changes(spark, root), f"{snap}/quarantine")
     _, after = _applied(spark, root)
-    return after.select("entity_type", "entity_id", "name", "description", "parent_id", "owner_id", "version")
+    after.write.parquet(f"{snap}/entities")
+    un._write_pointer(spark, out, snap)
+    stored = spark.read.parquet(f"{snap}/entities")
+    return stored.select("entity_type", "entity_id", "name", "description", "parent_id", "owner_id", "version")
 
 
 def catalog_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -235,8 +253,9 @@ def index_upsert(spark: SparkSession, root: str, out: str | None = None) -> Data
     return state.read_postings().select("lexeme", "entity_type", "entity_id", "positions")
 
 
-def index_consistency_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    stored = inverted_index_build(spark, root, out)
+def index_consistency_check(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """Compare the postings stored in ``index`` with a fresh analysis; without a folder, those of a new build."""
+    stored = spark.read.parquet(index) if index else inverted_index_build(spark, root)
     v = vectors(spark, root)
     return consistency(stored, postings_from_vectors(v), v)
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 from lexora.operators.order import with_positions
 from lexora.sources.catalog import (
     COLUMNS_SCHEMA,
+    DECLARED,
     MAX_NAME_LENGTH,
     SCHEMAS_SCHEMA,
     TABLES_SCHEMA,
@@ -93,6 +94,11 @@ def quarantine_changes(changes: DataFrame) -> DataFrame:
     return with_change_reason(changes).where(F.col("reason").isNotNull()).select("change_id", "reason")
 
 
+def write_quarantine(changes: DataFrame, path: str) -> None:
+    """Write every bad distinct change row, whole and with its reason."""
+    with_change_reason(changes).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
+
+
 def valid_changes(changes: DataFrame) -> DataFrame:
     """Valid distinct change rows with entity_id and parent_id resolved."""
     v = with_change_reason(changes).where(F.col("reason").isNull()).drop("reason")
@@ -298,3 +304,12 @@ def append_inserts(clean: Catalog, changes: DataFrame) -> DataFrame:
         F.col("changed_at").alias("created_at"),
     ]
     return schemas_n.select(*cols).unionByName(tables_n.select(*cols)).unionByName(columns_n.select(*cols))
+
+
+def append_to_snapshot(added: DataFrame, root: str) -> None:
+    """Add the rows of :func:`append_inserts` to a stored catalog; files that are there stay as they are."""
+    names = {"schema": {}, "table": {"parent_id": "schema_id"}, "column": {"parent_id": "table_id"}}
+    for level, renamed in names.items():
+        fields = DECLARED[f"{level}s"].names
+        rows = added.where(F.col("entity_type") == level).withColumnsRenamed(renamed)
+        rows.select(*fields).write.mode("append").parquet(f"{root}/{level}s")

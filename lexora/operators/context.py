@@ -54,20 +54,6 @@ def schema_hit_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def table_hit_shape(df: DataFrame, ctx: DataFrame) -> DataFrame:
-    """Table rows joined to their context; ``ctx`` is :func:`table_context`."""
-    extra = [c for c in df.columns if c not in ("id", "name", "description", "schema_id", "owner_id")]
-    j = df.select("id", "name", "description", *extra).join(
-        ctx.drop("table_name"), F.col("id") == ctx["table_id"], "inner"
-    )
-    return j.select(
-        F.lit("table").alias("result_type"), F.col("id").alias("entity_id"), "name", "description",
-        "schema_id", "schema_name", F.col("id").alias("table_id"), F.col("name").alias("table_name"),
-        _null("bigint").alias("column_id"), _null("string").alias("column_name"),
-        "owner_id", "owner_name", *extra,
-    )
-
-
 def column_hit_shape(df: DataFrame, ctx: DataFrame) -> DataFrame:
     """Column rows joined to their table's context; ``ctx`` is :func:`table_context`."""
     extra = [c for c in df.columns if c not in ("id", "name", "description", "table_id")]

@@ -14,15 +14,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexora.functions.highlight import fragment_column
 from lexora.functions.match import filter_match, mark_words, with_cover_density, with_match, drop_helpers
 from lexora.functions.query import parse_query
 from lexora.operators.context import column_hit_shape, schema_hit_shape, table_context, union_all
 from lexora.operators.fuzzy import frequency_rank, similar_by_postings, trigram_postings
 from lexora.operators.index import postings_from_vectors, write_postings
 from lexora.operators.order import attach_count, page, with_positions
-from lexora.operators.vectors import VECTOR_TYPE, with_entity_vector
+from lexora.operators.vectors import VECTOR_TYPE
 from lexora.plans.search import IndexedCatalog, scope_filter
-from lexora.sources.catalog import Catalog
 
 VIEW_COLUMNS = [
     "result_type", "entity_id", "name", "description", "search_vector", "schema_id", "schema_name", "table_id",
@@ -109,15 +109,6 @@ def read_view(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_view_postings(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{current_snapshot(spark, root)}/postings")
-
-
-def refresh_view(view_now: DataFrame, view_before: DataFrame) -> DataFrame:
-    """Rows of the fresh view that differ from the stored one (for incremental refresh)."""
-    return view_now.exceptAll(view_before)
-
-
 # ------------------------------------------------------------------ searches
 
 FLAT_COLUMNS = [
@@ -145,7 +136,8 @@ def search_unified(view: DataFrame, q: str, owner_id=None, schema_id=None, page_
     """Flat search on the view: base rank, filters on every row, no parent rows, paged."""
     hits = flat_hits(view, q, owner_id, schema_id)
     paged = attach_count(page(hits, flat_order(), page_no, page_size), hits)
-    return paged.select(*FLAT_COLUMNS)
+    excerpts = fragment_column(F.col("description"), F.col("search_vector"), parse_query(q).positive_lexemes)
+    return paged.withColumn("description_highlight", excerpts).select(*FLAT_COLUMNS)
 
 
 def search_with_parents(view: DataFrame, q: str, owner_id=None, schema_id=None, page_no: int = 1,
@@ -203,13 +195,3 @@ def rank_frequency(vectors: DataFrame, q: str) -> DataFrame:
     pq = parse_query(q)
     hits = filter_match(vectors, pq)
     return hits.select("entity_type", "entity_id", frequency_rank(pq, F.col("search_vector")).alias("rank_f"))
-
-
-def build_view(cat: Catalog) -> DataFrame:
-    return unified_view(IndexedCatalog.build(cat))
-
-
-__all__ = [
-    "unified_view", "write_snapshot", "read_view", "read_view_postings", "current_snapshot", "search_unified",
-    "search_with_parents", "search_hybrid", "rank_frequency", "build_view", "with_entity_vector", "refresh_view",
-]

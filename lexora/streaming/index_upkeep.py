@@ -161,9 +161,7 @@ class IndexState:
         snap = f"{self.root}/state-{tag}"
         if self.current().rstrip("/").endswith(f"state-{tag}"):
             return
-        ch.with_change_reason(changes).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/{tag}"
-        )
+        ch.write_quarantine(changes, f"{self.root}/quarantine/{tag}")
         latest = ch.latest_changes(changes)
         owners = self.read_owners()
         old_entities = self.read_entities()
