@@ -34,6 +34,7 @@ from lexora.operators.vectors import VECTOR_TYPE, vector_backfill, write_vectors
 from lexora.plans import requests as rq
 from lexora.plans import search as se
 from lexora.plans import unified as un
+from lexora.plans.stored import CatalogIndex, kept_index
 from lexora.session import cut_lineage
 from lexora.sources.catalog import (
     RELATIONS,
@@ -71,6 +72,17 @@ def indexed(spark: SparkSession, root: str) -> se.IndexedCatalog:
     return se.IndexedCatalog.build(clean(spark, root))
 
 
+def build_search_index(spark: SparkSession, root: str, out: str) -> None:
+    """Store the clean catalog and its postings in the folder ``out``, which the searches take as ``index``."""
+    CatalogIndex.write(clean(spark, root), out)
+
+
+def search_index(spark: SparkSession, root: str, index: str | None = None) -> CatalogIndex:
+    """The stored index in ``index``; without a folder, the one that this process keeps for the tables in ``root``."""
+    tables = [table_path(root, TABLE_FILES[r]) for r in RELATIONS]
+    return CatalogIndex(spark, index or kept_index(spark, tables, lambda out: build_search_index(spark, root, out)))
+
+
 def changes(spark: SparkSession, root: str) -> DataFrame:
     return ch.read_changes(spark, table_path(root, "catalog_changes"))
 
@@ -236,7 +248,7 @@ def vector_backfill_job(spark: SparkSession, root: str, out: str | None = None)
 
 def inverted_index_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or work_dir(spark, "postings")
-    write_postings(postings_from_vectors(vectors(spark, root)), out)
+    write_postings(postings_from_vectors(cut_lineage(vectors(spark, root))), out)  # range partitioning reads twice
     return spark.read.parquet(out)
 
 
@@ -457,18 +469,19 @@ def page_summary(spark, root, q: str = "customer", page_no: int = 1, page_size:
     return se.page_summary(se.flagship_hits(indexed(spark, root), q), q, page_no, page_size)
 
 
-def search_unpaged(spark, root, q: str = "customer", owner_id=None, schema_id=None):
-    return se.search_unpaged(indexed(spark, root), q, owner_id, schema_id)
+def search_unpaged(spark, root, q: str = "customer", owner_id=None, schema_id=None, index: str | None = None):
+    return se.search_unpaged(search_index(spark, root, index).for_query(q), q, owner_id, schema_id)
 
 
 def search(spark, root, q: str = "customer", owner_id=None, schema_id=None, include_parent_tables=True,
-           page_no: int = 1, page_size: int = 20):
-    return se.search(indexed(spark, root), q, owner_id, schema_id, include_parent_tables, page_no, page_size)
+           page_no: int = 1, page_size: int = 20, index: str | None = None):
+    se.check_search_args(q, page_no, page_size)
+    return se.search(search_index(spark, root, index).for_query(q), q, owner_id, schema_id, include_parent_tables, page_no, page_size)
 
 
 def search_catalog(spark, root, q: str = "customer", owner_id=None, schema_id=None, include_parent_tables=True,
-                   page_no: int = 1, page_size: int = 20):
-    return se.search_catalog(indexed(spark, root), q, owner_id, schema_id, include_parent_tables, page_no, page_size)
+                   page_no: int = 1, page_size: int = 20, index: str | None = None):
+    return se.search_catalog(search_index(spark, root, index).for_query(q), q, owner_id, schema_id, include_parent_tables, page_no, page_size)
 
 
 # ------------------------------------------------------------------ unified view
@@ -484,12 +497,16 @@ def materialized_index(spark, root, out: str | None = None):
     return un.read_view(spark, out)
 
 
-def search_unified(spark, root, q: str = "customer", owner_id=None, schema_id=None, page_no=1, page_size=20):
-    return un.search_unified(un.unified_view(indexed(spark, root)), q, owner_id, schema_id, page_no, page_size)
+def search_unified(spark, root, q: str = "customer", owner_id=None, schema_id=None, page_no=1, page_size=20,
+                   index: str | None = None):
+    view = un.unified_view(search_index(spark, root, index).for_query(q))
+    return un.search_unified(view, q, owner_id, schema_id, page_no, page_size)
 
 
-def search_with_parents(spark, root, q: str = "customer", owner_id=None, schema_id=None, page_no=1, page_size=20):
-    return un.search_with_parents(un.unified_view(indexed(spark, root)), q, owner_id, schema_id, page_no, page_size)
+def search_with_parents(spark, root, q: str = "customer", owner_id=None, schema_id=None, page_no=1, page_size=20,
+                        index: str | None = None):
+    view = un.unified_view(search_index(spark, root, index).for_query(q))
+    return un.search_with_parents(view, q, owner_id, schema_id, page_no, page_size)
 
 
 def trigram_similarity(spark, root, text: str = "custmer", threshold: float = 0.3):
@@ -510,22 +527,33 @@ def rank_frequency(spark, root, q: str = "customer account"):
     return un.rank_frequency(vectors(spark, root), q)
 
 
-def search_hybrid(spark, root, q: str = "customer", fuzzy_text: str = "custmer"):
-    return un.search_hybrid(un.unified_view(indexed(spark, root)), q, fuzzy_text)
+def search_hybrid(spark, root, q: str = "customer", fuzzy_text: str = "custmer", index: str | None = None):
+    stored = search_index(spark, root, index)
+    return un.search_hybrid(un.unified_view(stored.for_query(q, every_entity=True)), stored.trigrams, q, fuzzy_text)
 
 
 # ------------------------------------------------------------------ documents
 
 
-def documents_index(spark, root, out: str | None = None):
-    out = out or work_dir(spark, "doc-postings")
-    post = document_postings(spark.read.parquet(table_path(root, "documents")).select("doc_id", "text"))
-    write_postings(post, out, ("token", "doc_id"))
-    return spark.read.parquet(out)
+def _documents_index(spark: SparkSession, root: str, anew: bool = False) -> str:
+    """The folder of the document postings that this process keeps."""
+    path = table_path(root, "documents")
+
+    def build(out: str) -> None:
+        write_postings(document_postings(spark.read.parquet(path).select("doc_id", "text")), out, ("token", "doc_id"))
+
+    return kept_index(spark, [path], build, anew)
+
+
+def documents_index(spark, root):
+    """Build the token postings of all documents; later searches in this process read them."""
+    return spark.read.parquet(_documents_index(spark, root, anew=True))
 
 
-def documents_search(spark, root, q: str = "thon erin"):
-    return search_documents(spark.read.parquet(table_path(root, "documents")).select("doc_id", "text"), q)
+def documents_search(spark, root, q: str = "thon erin", index: str | None = None):
+    """Search documents through their postings, stored in ``index`` or kept by this process."""
+    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
+    return search_documents(docs, q, postings=spark.read.parquet(index or _documents_index(spark, root)))
 
 
 # ------------------------------------------------------------------ request log
@@ -546,16 +574,22 @@ def popular_queries(spark, root):
     return rq.popular_queries(v)
 
 
-def search_batch(spark, root):
-    return rq.search_batch(indexed(spark, root), rq.validate_requests(requests(spark, root)))
+def search_batch(spark, root, index: str | None = None):
+    stored = search_index(spark, root, index)
+    asked = rq.validate_requests(requests(spark, root))
+    return rq.search_batch(se.IndexedCatalog.build(stored.cat), asked, stored.postings)
 
 
-def search_batch_summaries(spark, root):
-    return rq.batch_summaries(indexed(spark, root), rq.validate_requests(requests(spark, root)))
+def search_batch_summaries(spark, root, index: str | None = None):
+    stored = search_index(spark, root, index)
+    asked = rq.validate_requests(requests(spark, root))
+    return rq.batch_summaries(se.IndexedCatalog.build(stored.cat), asked, stored.postings)
 
 
-def zero_result_queries(spark, root):
-    return rq.zero_result_queries(indexed(spark, root), rq.validate_requests(requests(spark, root)))
+def zero_result_queries(spark, root, index: str | None = None):
+    stored = search_index(spark, root, index)
+    asked = rq.validate_requests(requests(spark, root))
+    return rq.zero_result_queries(se.IndexedCatalog.build(stored.cat), asked, stored.postings)
 
 
 # ------------------------------------------------------------------ streams

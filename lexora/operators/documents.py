@@ -6,12 +6,16 @@ result here can be checked exactly.  Every token has weight D.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexora.functions.analyze import SIMPLE, token_array
 from lexora.functions.match import filter_match, with_cover_density
-from lexora.functions.query import parse_query
+from lexora.functions.query import ParsedQuery, parse_query
+from lexora.operators.index import lookup
 from lexora.operators.order import attach_count, top_k_positions
 
 DOCUMENT_WEIGHT = "D"
@@ -46,9 +50,27 @@ def with_document_vector(docs: DataFrame, text: str = "text", out: str = "search
     return docs.withColumn(out, vec)
 
 
-def search_documents(docs: DataFrame, q: str, k: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Top ``k`` documents for a web-style query: doc_id, r, position, total_count."""
+def candidates(postings: DataFrame, pq: ParsedQuery, key: str = "doc_id") -> DataFrame:
+    """Documents that hold all the words that some clause of the query asks for."""
+    asked = [sorted({lx for i in c.positive for lx in i.lexemes}) for c in pq.clauses]
+    held = lookup(postings.withColumnRenamed("token", "lexeme"), pq.positive_lexemes).groupBy(key).agg(
+        F.collect_set("lexeme").alias("_held")
+    )
+    whole = [F.size(F.array_except(F.array(*map(F.lit, words)), "_held")) == 0 for words in asked]
+    return held.where(reduce(or_, whole, F.lit(False))).select(key)
+
+
+def search_documents(
+    docs: DataFrame, q: str, k: int = 100, key: str = "doc_id", text: str = "text", postings: DataFrame | None = None
+) -> DataFrame:
+    """Top ``k`` documents for a web-style query: doc_id, r, position, total_count.
+
+    With ``postings`` (from :func:`document_postings`) only the texts of candidates are analysed.
+    """
     pq = parse_query(q, SIMPLE)
+    if postings is not None and not pq.has_negation_only_clause:
+        found = candidates(postings, pq, key).withColumnRenamed(key, "_found")
+        docs = docs.join(found, F.col(key).eqNullSafe(F.col("_found")), "left_semi")
     v = with_document_vector(docs.select(key, text), text)
     hits = filter_match(v, pq)
     hits = with_cover_density(hits, pq, weight=DOCUMENT_WEIGHT).select(key, "r")

@@ -179,9 +179,9 @@ def flagship_order() -> list[Column]:
 
 
 def flagship_hits(ic: IndexedCatalog, q: str, owner_id=None, schema_id=None) -> DataFrame:
-    """All hits of the tiered search, unordered, with search_vector kept for excerpts."""
+    """All hits of the tiered search, unordered."""
     pq = parse_query(q)
-    keep = ["rank", "name_highlight", "matched_columns", "search_vector", "_indirect"]
+    keep = ["rank", "name_highlight", "matched_columns", "_indirect"]
     no_list = F.lit(None).cast(MATCHED_COLUMNS_TYPE)
 
     s = _scored(ic.schemas, pq, "schema").withColumn("matched_columns", no_list).withColumn("_indirect", F.lit(False))
@@ -214,6 +214,17 @@ UNPAGED_COLUMNS = [
 ]
 
 
+def with_excerpts(hits: DataFrame, pq: ParsedQuery, plain: Column | None = None) -> DataFrame:
+    """Add ``description_highlight`` to the hits of a page; those with ``plain`` show the whole description.
+
+    Excerpts need all words of the name and description, so these few texts are analysed here.
+    """
+    marked = fragment_column(F.col("description"), F.col("search_vector"), pq.positive_lexemes)
+    if plain is not None:
+        marked = F.when(plain, F.coalesce("description", F.lit(""))).otherwise(marked)
+    return with_entity_vector(hits.drop("search_vector")).withColumn("description_highlight", marked)
+
+
 def search_unpaged(ic: IndexedCatalog, q: str, owner_id=None, schema_id=None) -> DataFrame:
     """Full ordered hit list of the tiered search, positions from 1."""
     hits = flagship_hits(ic, q, owner_id, schema_id).select(*UNPAGED_COLUMNS)
@@ -239,10 +250,7 @@ def search(ic: IndexedCatalog, q: str, owner_id=None, schema_id=None, include_pa
     hits = flagship_hits(ic, q, owner_id, schema_id)
     paged = page(hits, flagship_order(), page_no, page_size)
     paged = attach_count(paged, hits)
-    desc = F.when(F.col("_indirect"), F.coalesce(F.col("description"), F.lit(""))).otherwise(
-        fragment_column(F.col("description"), F.col("search_vector"), pq.positive_lexemes)
-    )
-    return paged.withColumn("description_highlight", desc).select(*SEARCH_COLUMNS)
+    return with_excerpts(paged, pq, F.col("_indirect")).select(*SEARCH_COLUMNS)
 
 
 def page_summary(hits: DataFrame, q: str, page_no: int, page_size: int) -> DataFrame:
@@ -320,7 +328,7 @@ def base_hits(ic: IndexedCatalog, q: str, owner_id=None, schema_id=None, include
     """Hits of the base-rank search before paging (filters on every hit, one row per entity)."""
     pq = parse_query(q)
     ctx = table_context(ic.cat)
-    keep = ["rank", "name_highlight", "search_vector", "_parent"]
+    keep = ["rank", "name_highlight", "_parent"]
     s = _base_scored(ic.schemas, pq).withColumn("_parent", F.lit(False))
     s_hits = schema_hit_shape(s.select("id", "name", "description", *keep))
     t = _base_scored(ic.tables, pq).withColumn("_parent", F.lit(False))
@@ -336,7 +344,6 @@ def base_hits(ic: IndexedCatalog, q: str, owner_id=None, schema_id=None, include
             "schema_id", "schema_name", "table_id", F.col("name").alias("table_name"),
             F.lit(None).cast("bigint").alias("column_id"), F.lit(None).cast("string").alias("column_name"),
             "owner_id", "owner_name", "rank", "name_highlight",
-            F.lit(None).cast("array<struct<lexeme:string,pos:int,weight:string>>").alias("search_vector"),
             F.lit(True).alias("_parent"),
         )
         parts.append(p_hits.select(*cols))
@@ -352,11 +359,7 @@ def search_catalog(ic: IndexedCatalog, q: str, owner_id=None, schema_id=None, in
     hits = base_hits(ic, q, owner_id, schema_id, include_parent_tables)
     paged = page(hits, base_order(), page_no, page_size) if page_no >= 1 and page_size >= 1 else hits.where(F.lit(False)).withColumn("position", F.lit(None).cast("bigint"))
     paged = attach_count(paged, hits)
-    parent_desc = F.coalesce(F.col("description"), F.lit(""))
-    desc = F.when(F.col("_parent"), parent_desc).otherwise(
-        fragment_column(F.col("description"), F.col("search_vector"), pq.positive_lexemes)
-    )
-    return paged.withColumn("description_highlight", desc).select(*BASE_COLUMNS, "total_count", "position")
+    return with_excerpts(paged, pq, F.col("_parent")).select(*BASE_COLUMNS, "total_count", "position")
 
 
 __all__ = [

@@ -14,15 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexora.functions.highlight import fragment_column
 from lexora.functions.match import filter_match, mark_words, with_cover_density, with_match, drop_helpers
 from lexora.functions.query import parse_query
 from lexora.operators.context import column_hit_shape, schema_hit_shape, table_context, union_all
-from lexora.operators.fuzzy import frequency_rank, similar_by_postings, trigram_postings
+from lexora.operators.fuzzy import frequency_rank, similar_by_postings
 from lexora.operators.index import postings_from_vectors, write_postings
 from lexora.operators.order import attach_count, page, with_positions
 from lexora.operators.vectors import VECTOR_TYPE
-from lexora.plans.search import IndexedCatalog, scope_filter
+from lexora.plans.search import IndexedCatalog, scope_filter, with_excerpts
 
 VIEW_COLUMNS = [
     "result_type", "entity_id", "name", "description", "search_vector", "schema_id", "schema_name", "table_id",
@@ -136,8 +135,7 @@ def search_unified(view: DataFrame, q: str, owner_id=None, schema_id=None, page_
     """Flat search on the view: base rank, filters on every row, no parent rows, paged."""
     hits = flat_hits(view, q, owner_id, schema_id)
     paged = attach_count(page(hits, flat_order(), page_no, page_size), hits)
-    excerpts = fragment_column(F.col("description"), F.col("search_vector"), parse_query(q).positive_lexemes)
-    return paged.withColumn("description_highlight", excerpts).select(*FLAT_COLUMNS)
+    return with_excerpts(paged, parse_query(q)).select(*FLAT_COLUMNS)
 
 
 def search_with_parents(view: DataFrame, q: str, owner_id=None, schema_id=None, page_no: int = 1,
@@ -167,15 +165,15 @@ def hybrid_order() -> list:
     return [F.col("score").desc(), F.col("entity_type").asc(), F.col("entity_id").asc()]
 
 
-def search_hybrid(view: DataFrame, q: str, fuzzy_text: str, threshold: float = 0.3) -> DataFrame:
+def search_hybrid(view: DataFrame, trigrams: DataFrame, q: str, fuzzy_text: str, threshold: float = 0.3) -> DataFrame:
     """Entities matching q or with a name similar to ``fuzzy_text``, by the better score.
 
-    Fuzzy candidates come from trigram postings, so names sharing no trigram
+    Fuzzy candidates come from ``trigrams``, the postings of the names, so names sharing no trigram
     with the text are never compared.
     """
     pq = parse_query(q)
     ents = view.select(F.col("result_type").alias("entity_type"), "entity_id", "name", "search_vector")
-    fuzzy = similar_by_postings(trigram_postings(ents), fuzzy_text, 0.0)
+    fuzzy = similar_by_postings(trigrams, fuzzy_text, 0.0)
     text = drop_helpers(with_match(ents, pq, out="_m"))
     cand = text.join(fuzzy, ["entity_type", "entity_id"], "left").where(
         F.col("_m") | (F.col("similarity") >= threshold)
