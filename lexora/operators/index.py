@@ -47,17 +47,6 @@ def lookup(postings: DataFrame, lexemes: list[str]) -> DataFrame:
     return postings.where(F.col("lexeme").isin(lexemes))
 
 
-def upsert_postings(old: DataFrame, affected: DataFrame, new_vectors: DataFrame) -> DataFrame:
-    """Replace the postings of ``affected`` (entity_type, entity_id) keys.
-
-    ``new_vectors`` holds the current vectors of the affected entities that
-    still exist; removed entities simply lose their postings.
-    """
-    keys = ["entity_type", "entity_id"]
-    kept = old.join(affected.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(postings_from_vectors(new_vectors.join(affected.select(*keys).distinct(), keys, "left_semi")))
-
-
 def consistency(stored: DataFrame, expected: DataFrame, entities: DataFrame) -> DataFrame:
     """Per entity_type: entities, expected postings, and missing / extra / mismatched postings."""
     keys = ["lexeme", "entity_type", "entity_id"]

@@ -73,15 +73,15 @@ def write_snapshot(view: DataFrame, root: str) -> str:
     return snap
 
 
-def _write_pointer(spark: SparkSession, root: str, snap: str) -> None:
-    """Atomically replace the pointer file through the Hadoop file system API."""
+def _write_pointer(spark: SparkSession, root: str, *snaps: str) -> None:
+    """Atomically replace the pointer file, which names the complete snapshots, newest first."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
     fs = path.getFileSystem(conf)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}.{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
-    out.write(bytearray(os.path.basename(snap).encode("utf-8")))
+    out.write(bytearray("\n".join(map(os.path.basename, snaps)).encode("utf-8")))
     out.close()
     overwrite = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
     overwrite[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
@@ -89,16 +89,21 @@ def _write_pointer(spark: SparkSession, root: str, snap: str) -> None:
     jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), conf).rename(tmp, path, overwrite)
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str:
+def current_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Folders that the pointer file names, newest first."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
     fs = path.getFileSystem(conf)
     stream = fs.open(path)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    name = reader.readLine()
+    names = list(iter(reader.readLine, None))
     reader.close()
-    return f"{root}/{name}"
+    return [f"{root}/{name}" for name in names]
+
+
+def current_snapshot(spark: SparkSession, root: str) -> str:
+    return current_snapshots(spark, root)[0]
 
 
 def read_view(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Keeping the search index current from the change feed, in batches or as a stream.
 
-State lives in a folder as complete snapshots: ``state-<tag>/`` holds the
-catalog in long form (with each entity's applied version), owners, vectors,
-postings and, optionally, the unified view; ``_CURRENT`` names the complete
-snapshot.  Applying a batch reads the current snapshot, writes a new one and
-then switches the pointer, so a reader never sees a half-written index and
-the snapshot being read is never overwritten.
+State lives in a folder of segments.  The first holds everything: the catalog
+in long form (with each entity's applied version), vectors, postings and,
+optionally, the unified view.  Each batch adds a segment with the rows of the
+entities that it changes and the keys of the rows that these replace, so a
+batch writes about as much as it changes.  ``_CURRENT`` names the segments in
+force and is switched last, so a reader never sees a half-written index and a
+batch that failed is simply applied again.  When many segments have gathered,
+they are written as one.
 
 Replays are harmless: a change applies only over an older version of its
 entity, and a batch whose tag is already current is skipped.  A streaming
@@ -16,17 +18,25 @@ are done.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexora.operators import changes as ch
-from lexora.operators.index import postings_from_vectors, upsert_postings, write_postings
+from lexora.operators.index import postings_from_vectors
 from lexora.operators.vectors import VECTOR_TYPE, with_entity_vector
-from lexora.plans.unified import VIEW_COLUMNS, _write_pointer, current_snapshot
-from lexora.session import stream_source
+from lexora.plans.unified import POINTER, VIEW_COLUMNS, _write_pointer, current_snapshots
+from lexora.session import cut_lineage, stream_source
 from lexora.sources.catalog import Catalog
 
 _KEYS = ["entity_type", "entity_id"]
+_ORDER = {
+    "postings": ["lexeme", "entity_type", "entity_id"],
+    "view": ["schema_id", "owner_id", "result_type", "entity_id"],
+}
+MAX_SEGMENTS = 8
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -88,7 +98,7 @@ def view_rows(entities: DataFrame, owners: DataFrame, vectors: DataFrame) -> Dat
 
 
 class IndexState:
-    """A folder of index snapshots kept current from catalog changes."""
+    """A folder of index segments kept current from catalog changes."""
 
     def __init__(self, spark: SparkSession, root: str, with_view: bool = False):
         self.spark = spark
@@ -100,90 +110,117 @@ class IndexState:
     @classmethod
     def create(cls, spark: SparkSession, cat: Catalog, root: str, with_view: bool = False) -> IndexState:
         state = cls(spark, root, with_view)
-        if _exists(spark, f"{root}/_CURRENT"):
+        if _exists(spark, f"{root}/{POINTER}"):
             return state
-        entities = ch.catalog_entities(cat)
-        vecs = entity_vectors(entities)
-        state._write(
-            "initial", entities, entities, cat.owners, vecs, postings_from_vectors(vecs),
-            view_rows(entities, cat.owners, vecs) if with_view else None,
-        )
+        first = state._new_segment("initial")
+        cat.owners.write.mode("overwrite").parquet(f"{root}/owners")
+        state._store(first, "merged", ch.catalog_entities(cat))
+        entities = state._rows("merged", [first])
+        state._store(first, "entities", entities)
+        state._store(first, "vectors", entity_vectors(entities))
+        vectors = state._rows("vectors", [first])
+        state._store(first, "postings", postings_from_vectors(vectors))
+        if with_view:
+            state._store(first, "view", view_rows(entities, state.read_owners(), vectors))
+        _write_pointer(spark, root, first)
         return state
 
-    def current(self) -> str:
-        return current_snapshot(self.spark, self.root)
-
-    def _read(self, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.current()}/{part}")
+    def _new_segment(self, tag: str) -> str:
+        return f"{self.root}/state-{tag}-{uuid.uuid4().hex}"
+
+    def _store(self, segment: str, part: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Write a part of a segment; ``replaced`` holds the keys whose earlier rows no longer count."""
+        order = _ORDER.get(part)
+        if order:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.parquet(f"{segment}/{part}")
+        if replaced is not None:
+            replaced.select(*_KEYS).write.parquet(f"{segment}/{part}-replaced")
+
+    def _rows(self, part: str, segments: list[str] | None = None) -> DataFrame:
+        """The rows in force of a part: those that no later segment replaces."""
+        segments = segments or current_snapshots(self.spark, self.root)
+        ages = list(enumerate(reversed(segments)))
+
+        def union(suffix: str, of: list[tuple[int, str]]) -> DataFrame:
+            parts = [self.spark.read.parquet(f"{s}/{part}{suffix}").withColumn("_age", F.lit(age)) for age, s in of]
+            return reduce(DataFrame.unionByName, parts)
+
+        rows = union("", ages)
+        if len(ages) > 1:
+            kind = "result_type" if part == "view" else "entity_type"
+            last = union("-replaced", ages[1:]).groupBy(*_KEYS).agg(F.max("_age").alias("_last"))
+            last = last.withColumnRenamed("entity_type", kind)
+            rows = rows.join(last, [kind, "entity_id"], "left").where("_last is null or _age >= _last").drop("_last")
+        if part in ("vectors", "view"):
+            rows = rows.withColumn("search_vector", F.col("search_vector").cast(VECTOR_TYPE))
+        return rows.drop("_age")
 
     def read_merged(self) -> DataFrame:
         """Every entity ever seen with its latest applied state, before cleaning."""
-        return self._read("merged")
+        return self._rows("merged")
 
     def read_entities(self) -> DataFrame:
         """The clean catalog in long form."""
-        return self._read("entities")
+        return self._rows("entities")
 
     def read_owners(self) -> DataFrame:
-        return self._read("owners")
+        return self.spark.read.parquet(f"{self.root}/owners")
 
     def read_vectors(self) -> DataFrame:
-        return self._read("vectors").withColumn("search_vector", F.col("search_vector").cast(VECTOR_TYPE))
+        return self._rows("vectors")
 
     def read_postings(self) -> DataFrame:
-        return self._read("postings")
+        return self._rows("postings")
 
     def read_view(self) -> DataFrame:
-        return self._read("view").select(*VIEW_COLUMNS).withColumn(
-            "search_vector", F.col("search_vector").cast(VECTOR_TYPE)
-        )
-
-    def _write(self, tag: str, merged, entities, owners, vectors, postings, view) -> None:
-        snap = f"{self.root}/state-{tag}"
-        merged.repartition("entity_type", "entity_id").write.mode("overwrite").parquet(f"{snap}/merged")
-        entities.repartition("entity_type", "entity_id").write.mode("overwrite").parquet(f"{snap}/entities")
-        owners.write.mode("overwrite").parquet(f"{snap}/owners")
-        vectors.repartition("entity_type", "entity_id").write.mode("overwrite").parquet(f"{snap}/vectors")
-        write_postings(postings, f"{snap}/postings")
-        if view is not None:
-            (
-                view.repartitionByRange("schema_id", "owner_id", "result_type", "entity_id")
-                .sortWithinPartitions("schema_id", "owner_id", "result_type", "entity_id")
-                .write.mode("overwrite")
-                .parquet(f"{snap}/view")
-            )
-        _write_pointer(self.spark, self.root, snap)
+        return self._rows("view").select(*VIEW_COLUMNS)
 
     # -- updates
 
     def apply_batch(self, changes: DataFrame, tag: str) -> None:
-        """Apply one batch of raw change rows; a tag that is already current is skipped."""
-        snap = f"{self.root}/state-{tag}"
-        if self.current().rstrip("/").endswith(f"state-{tag}"):
+        """Apply one batch of raw change rows; a tag that was applied last is skipped."""
+        before = current_snapshots(self.spark, self.root)
+        if before[0].startswith(f"{self.root}/state-{tag}-"):
             return
+        new = self._new_segment(tag)
+        now = [new, *before]
         ch.write_quarantine(changes, f"{self.root}/quarantine/{tag}")
-        latest = ch.latest_changes(changes)
-        owners = self.read_owners()
-        old_entities = self.read_entities()
-        merged = ch.merge_changes(self.read_merged(), latest)
-        new_entities = ch.reclean_entities(merged, owners)
-        diff = ch.catalog_diff(old_entities, new_entities)
+        latest = cut_lineage(ch.latest_changes(changes))
+        named = latest.select(*_KEYS)
+        self._store(new, "merged", ch.merge_changes(self.read_merged().join(named, _KEYS, "left_semi"), latest), named)
+
+        # The rules reach from parents to children, so the whole catalog is checked, but only differences are written.
+        owners, old_entities = self.read_owners(), self.read_entities()
+        cleaned = ch.reclean_entities(self._rows("merged", now), owners)
+        diff = cut_lineage(ch.catalog_diff(old_entities, cleaned))
+        touched = diff.select(*_KEYS).union(named).distinct()
+        self._store(new, "entities", cleaned.join(touched, _KEYS, "left_semi"), touched)
+        entities = self._rows("entities", now)
+
         text_changed = diff.where(
             F.col("change").isin("added", "removed")
             | F.array_contains("changed_fields", "name")
             | F.array_contains("changed_fields", "description")
         ).select(*_KEYS)
-        old_vectors = self.read_vectors()
-        fresh = entity_vectors(new_entities.join(text_changed, _KEYS, "left_semi"))
-        new_vectors = old_vectors.join(text_changed, _KEYS, "left_anti").unionByName(fresh)
-        new_postings = upsert_postings(self.read_postings(), text_changed, fresh)
-        view = None
+        self._store(new, "vectors", entity_vectors(entities.join(text_changed, _KEYS, "left_semi")), text_changed)
+        self._store(new, "postings", postings_from_vectors(self._rows("vectors", [new])), text_changed)
         if self.with_view:
-            view = self._refreshed_view(diff, old_entities, new_entities, owners, new_vectors)
-        self._write(tag, merged, new_entities, owners, new_vectors, new_postings, view)
-
-    def _refreshed_view(self, diff, old_entities, new_entities, owners, new_vectors) -> DataFrame:
-        """Replace view rows of changed entities and of children whose parent's context changed."""
+            shown = self._shown_differently(diff, old_entities, entities)
+            rows = view_rows(entities, owners, self._rows("vectors", now))
+            own = shown.withColumnRenamed("entity_type", "result_type")
+            self._store(new, "view", rows.join(own, ["result_type", "entity_id"], "left_semi"), shown)
+        _write_pointer(self.spark, self.root, *(now if len(now) <= MAX_SEGMENTS else [self._as_one(now, tag)]))
+
+    def _as_one(self, segments: list[str], tag: str) -> str:
+        """Write the rows in force as a single segment."""
+        whole = self._new_segment(tag)
+        for part in ("merged", "entities", "vectors", "postings") + ("view",) * self.with_view:
+            self._store(whole, part, self._rows(part, segments))
+        return whole
+
+    def _shown_differently(self, diff: DataFrame, old_entities: DataFrame, new_entities: DataFrame) -> DataFrame:
+        """Keys of changed entities and of children whose parent's context changed."""
         changed = diff.select(*_KEYS)
         schemas_ctx = diff.where(
             (F.col("entity_type") == "schema") & ((F.col("change") != "changed") | F.array_contains("changed_fields", "name"))
@@ -198,17 +235,9 @@ class IndexState:
         children = both.where(F.col("entity_type") == "column").select(
             F.col("entity_id"), F.col("parent_id").alias("table_id")
         ).join(ctx_tables, "table_id", "left_semi").select(F.lit("column").alias("entity_type"), "entity_id")
-        touched = changed.unionByName(
+        return changed.unionByName(
             tables_of_schemas.select(F.lit("table").alias("entity_type"), F.col("table_id").alias("entity_id"))
         ).unionByName(children).distinct()
-        old_view = self.read_view()
-        kept = old_view.join(
-            touched.withColumnRenamed("entity_type", "result_type"), ["result_type", "entity_id"], "left_anti"
-        )
-        fresh = view_rows(new_entities, owners, new_vectors).join(
-            touched.withColumnRenamed("entity_type", "result_type"), ["result_type", "entity_id"], "left_semi"
-        )
-        return kept.unionByName(fresh)
 
 
 def start_stream(spark: SparkSession, state: IndexState, changes_path: str, checkpoint: str,

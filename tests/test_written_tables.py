@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from lexora import jobs
 from lexora.functions.highlight import fragments
 from lexora.operators.changes import CHANGES_SCHEMA
+from lexora.operators.index import POSTING_COLUMNS, postings_from_vectors
 from lexora.plans.requests import REQUESTS_SCHEMA
 from lexora.plans.unified import current_snapshot
+from lexora.streaming import index_upkeep
 
 NOON = datetime(2024, 5, 1, 12)
 # Made up for the tests: change, version, type, op, schema, table, column, name, description, owner, times.
@@ -98,3 +100,34 @@ def test_excerpts_share_no_word():
     shown = fragments(text, [1, 51]).replace("<mark>", "").replace("</mark>", "").replace(" ... ", " ").split()
     assert len(shown) == len(set(shown)) and {"w1", "w51"} <= set(shown)
     assert fragments("a b c d e f g h", [1, 8], max_words=3) == "<mark>a</mark> b c ... g <mark>h</mark>"
+
+
+def test_upkeep_writes_changes_only_and_survives_a_crash(spark, golden, tmp_path, monkeypatch):
+    feed = spark.createDataFrame(CHANGES, CHANGES_SCHEMA)
+    root = str(tmp_path)
+    state = index_upkeep.IndexState.create(spark, golden, root, with_view=True)
+
+    def fail(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(index_upkeep, "_write_pointer", fail)
+        with pytest.raises(RuntimeError):
+            state.apply_batch(feed.where("change_id <= 3"), "a")
+    assert state.read_view().count() == 15
+    state = index_upkeep.IndexState.create(spark, golden, root, with_view=True)
+    state.apply_batch(feed.where("change_id <= 3"), "a")
+    monkeypatch.setattr(index_upkeep, "MAX_SEGMENTS", 2)
+    assert spark.read.parquet(f"{current_snapshot(spark, root)}/vectors").count() == 3
+    state.apply_batch(feed.where("change_id > 3"), "b")  # the third segment, so all become one
+    ids = {(r.result_type, r.entity_id) for r in state.read_view().collect()}
+    assert ids == {("schema", k) for k in (1, 2, 3, 900)} | {("table", k) for k in (1, 3, 4, 5, 901)} | {
+        ("column", k) for k in (1, 2, 5, 6, 7, 902, 903)
+    }
+    expected = postings_from_vectors(index_upkeep.entity_vectors(state.read_entities())).collect()
+    assert sorted(state.read_postings().select(*POSTING_COLUMNS).collect()) == sorted(expected)
+
+
+def test_streamed_requests_are_answered(spark, folder, tmp_path):
+    rows = jobs.search_stream(spark, folder, str(tmp_path)).orderBy("position").collect()
+    assert [tuple(r) for r in rows] == [(2, 1, "schema", 1, 5.4, 2), (2, 2, "table", 2, 4.4, 2)]
