@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexora.functions.evaluate import cover_density
-from lexora.functions.match import with_cover_density
+from lexora.functions.match import name_tier, with_cover_density
 from lexora.functions.query import parse_query
 from lexora.operators.fuzzy import with_similarity
 from lexora.operators.order import page, with_positions
-from lexora.plans.requests import search_batch, batch_summaries
+from lexora.plans.requests import _info, _tier_col, batch_summaries, search_batch
 from lexora.plans.search import search
 from lexora.plans.unified import _write_pointer, current_snapshot
 
@@ -58,3 +58,10 @@ def test_pointer_is_replaced(spark, tmp_path):
     for name in "first", "second":
         _write_pointer(spark, str(tmp_path), f"{tmp_path}/{name}")
         assert current_snapshot(spark, str(tmp_path)).endswith(name)
+
+
+def test_batch_search_has_the_name_tiers_of_single_search(spark):
+    names = spark.createDataFrame([(n,) for n in ("User", "user_id", "admin_user", "usxr", "a%b", "a\\b")], "name string")
+    queries = ("USER", "us_r", "a\\%", "%d")
+    tiers = [_tier_col(F.col("name"), F.lit(q), F.lit(_info(q)[2]).cast("string")).eqNullSafe(name_tier(F.col("name"), q)) for q in queries]
+    assert all(all(row) for row in names.select(*tiers).collect())
