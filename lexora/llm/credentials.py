@@ -2,7 +2,8 @@
 
 ``assign``, ``access`` and ``hex`` spans match fixed patterns.  ``entropy`` spans are
 parts of long unbroken strings where the Shannon entropy of a sliding window
-reaches the limit of the string's character class.
+reaches the limit of the string's character class.  Each piece between signs is also
+judged by its own class, so a name or path before a key does not hide it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ WORDS = re.compile("password|passwd|secret|token|api_?key")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")  # holds every access, hex and entropy span
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
+PIECE = re.compile(r"[A-Za-z0-9]{20,}")  # of a long string, between signs
 LEAST = {"assign": 6, "access": 20, "hex": 24}
 
 WINDOW = 20
@@ -80,7 +82,11 @@ def find(text: str) -> list[tuple[int, int, int]]:
         for kind, pattern in ((1, ACCESS), (2, HEX)):
             least = LEAST[KINDS[kind]]
             spans += [(at + m.start(), kind, at + m.end()) for m in pattern.finditer(string) if len(m[0]) >= least]
-        spans += [(at + a, 3, at + b) for a, b in random_parts(string)]
+        random = set(random_parts(string))
+        for m in PIECE.finditer(string):
+            if m[0] != string:
+                random |= {(m.start() + a, m.start() + b) for a, b in random_parts(m[0])}
+        spans += [(at + a, 3, at + b) for a, b in random]
     return sorted(spans)
 
 
