@@ -16,8 +16,7 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language: those without letters or far from every profile go."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    return _keep(docs, found.where(F.col("score") > 0))
+    return _keep(docs, language.familiar(docs, language.learn_profiles(docs)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexora.llm.shared import map_rows, texts_of
+from lexora.session import cut_lineage
 
 PROFILE = 300
 UNKNOWN = "und"
@@ -132,3 +133,20 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
         return lambda doc_id, text: [(doc_id, *nearest(text))]
 
     return map_rows(texts_of(docs), start, "doc_id long, lang_pred string, score double")
+
+
+def familiar(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+    """``doc_id`` of every document whose text is like those known in its predicted language.
+
+    It has at least half the mean score of all documents labelled with that language.
+    Texts in other languages mostly score about a third; short or noisy ones more than half.
+    """
+
+    def start():
+        nearest = Nearest(profiles)
+        return lambda doc_id, text, lang: [(doc_id, lang, *nearest(text))]
+
+    found = cut_lineage(map_rows(texts_of(docs, "lang"), start, "doc_id long, lang string, lang_pred string, score double"))
+    limits = found.where("lang = lang_pred").groupBy("lang_pred").agg((F.avg("score") / 2).alias("limit"))
+    scored = found.join(F.broadcast(limits), "lang_pred", "left")  # a row for each language
+    return scored.where("score > 0 and score >= coalesce(limit, 0)").select("doc_id")

@@ -32,6 +32,22 @@ def test_language_of_odd_texts(spark):
     assert language.Nearest(profiles)(long)[0] == "en"
 
 
+def test_only_texts_in_a_learned_language_stay(spark):
+    docs = spark.read.parquet(f"{FOLDER}/documents.parquet").where("lang is not null")
+    short = docs.where("lang != 'es' and length(text) between 20 and 80").limit(20).selectExpr("doc_id + 1000000 as doc_id", "text", "cast(null as string) as lang")
+    other = [
+        (-1, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto."),
+        (-2, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem."),
+    ]
+    # Spanish is not learned here: its documents have no label.
+    hidden = docs.select("doc_id", "text", F.when(F.col("lang") != "es", F.col("lang")).alias("lang"))
+    table = cut_lineage(hidden.union(short).union(spark.createDataFrame(other, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))))
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, table, FOLDER).collect()}
+    spanish = {r.doc_id for r in docs.where("lang = 'es'").collect()}
+    assert not kept & {-1, -2} and len(kept & spanish) <= 0.1 * len(spanish)
+    assert {r.doc_id for r in table.collect()} - spanish - {-1, -2} == kept - spanish
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{FOLDER}/labels.parquet")
     found = queries.quality_scores(spark, FOLDER).where("held_out").join(labels, "doc_id")
