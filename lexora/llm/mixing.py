@@ -2,11 +2,12 @@
 
 Every source is dealt into blocks by a hash of ``doc_id``.  Its quota of words, which
 may be more than it has, becomes a number of passes over all its blocks and one
-pass over the first blocks of a random order.  A splitting tree then divides the
+pass over the first blocks of a random order.  Documents are taken whole: the last one
+of a quota only if that comes nearer to it.  A splitting tree then divides the
 drawn blocks among the output shards: each node puts its blocks in random order
 and gives half of them to either child.  So every source's share of a child
 follows the multivariate hypergeometric distribution, the quotas stay
-exact, and no block goes to two shards.  Each shard is shuffled on its own.
+as drawn, and no block goes to two shards.  Each shard is shuffled on its own.
 """
 
 from __future__ import annotations
@@ -52,8 +53,8 @@ def mix(docs: DataFrame, shards: int = 64, seed: int = 0) -> DataFrame:
     """How often and where the mix takes every document.
 
     Columns: ``doc_id, source, size`` (words), ``source_size, target, taken`` and ``draws``, a list of
-    (shard, words).  The last document of a source's last pass may be taken in part.  ``shards`` is a
-    power of two.  Null texts have no words; documents that are not drawn have an empty list.  Rows
+    (shard, words).  Documents are taken whole, so a source may miss its target by half a document.
+    ``shards`` is a power of two.  Null texts have no words; documents that are not drawn have an empty list.  Rows
     that repeat a ``doc_id`` are drawn one by one.  Reruns give the same mix.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
@@ -62,12 +63,12 @@ def mix(docs: DataFrame, shards: int = 64, seed: int = 0) -> DataFrame:
     )
     blocks = measured.groupBy("source", "block").agg(F.sum("size").alias("words"))
     quotas = targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")))
-    quotas = cut_lineage(quotas.withColumn("quota", F.round("target").cast("long")))
+    quotas = cut_lineage(quotas)
 
-    # One row for each block and pass; `upto` words of the block are taken.
+    # One row for each block and pass; about `upto` words of the block are taken.
     order = Window.partitionBy("source").orderBy(_hash(seed + 1, "block"), "block").rowsBetween(Window.unboundedPreceding, -1)
-    whole = F.expr("coalesce(try_divide(quota, source_size), 0)").cast("long")
-    left = F.col("quota") - F.col("passes") * F.col("source_size") - F.col("before")
+    whole = F.expr("coalesce(try_divide(target, source_size), 0)").cast("long")
+    left = F.col("target") - F.col("passes") * F.col("source_size") - F.col("before")
     drawn = (
         blocks.withColumn("before", F.coalesce(F.sum("words").over(order), F.lit(0)))
         .join(quotas.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
@@ -85,8 +86,8 @@ def mix(docs: DataFrame, shards: int = 64, seed: int = 0) -> DataFrame:
 
     inside = Window.partitionBy("source", "block").orderBy(_hash(seed + 1, "doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     takes = F.expr(
-        "filter(transform(array_sort(passes), p -> struct(p.shard as shard, "
-        "least(size, greatest(p.upto - before, 0L)) as words)), d -> d.words > 0)"
+        "transform(filter(array_sort(passes), p -> size > 0 and before + size / 2 <= p.upto), "
+        "p -> struct(p.shard as shard, size as words))"
     )
     same = (F.col("source").eqNullSafe(F.col("_source"))) & (F.col("block") == F.col("_block"))
     found = (
@@ -104,15 +105,11 @@ def mix(docs: DataFrame, shards: int = 64, seed: int = 0) -> DataFrame:
 def take(docs: DataFrame, mixed: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` as ``mixed`` draws them, shard after shard, each in random order.
 
-    A document drawn twice gives two rows; of one taken in part the first words stay.
-    A ``doc_id`` that repeats is taken as its first row in ``mixed`` says.
+    A document drawn twice gives two rows.  A ``doc_id`` that repeats is taken as its
+    first row in ``mixed`` says.
     """
-    draws = mixed.dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("draws").alias("_draw")
-    )
-    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, F.col("_draw.words").cast("int")), "")
-    text = F.when(F.col("_draw.words") < F.col("_size"), first).otherwise(F.col("text"))
-    rows = docs.join(draws, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("text", text)
+    draws = mixed.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.explode("draws").alias("_draw"))
+    rows = docs.join(draws, F.col("doc_id").eqNullSafe(F.col("_id")))
     return (
         rows.repartition(F.col("_draw.shard"))
         .sortWithinPartitions(F.col("_draw.shard"), F.xxhash64(F.lit(seed), "doc_id", "_draw"))
