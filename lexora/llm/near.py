@@ -2,9 +2,8 @@
 
 Candidates come from a MinHash LSH forest.  Every distinct set of n-grams has one
 signature for each tree, and documents with a common prefix of it in any tree
-are candidates.  The join starts with long prefixes and shortens them until
-the links found make up the target share of all links, as estimated from their
-own similarities.
+are candidates.  The prefixes are the longest ones at which any pair that is just
+similar enough becomes a candidate with the target chance.
 
 Links are then verified on the full sets, without listing pairs.  Candidates that hang
 together form a group, and a large group is dealt into parts, so that a task
@@ -25,7 +24,7 @@ from lexora.llm.shared import map_rows, may_be_in, texts_of
 from lexora.session import cut_lineage
 
 TREES, DEPTH = 16, 6  # signatures and numbers in each
-TARGET = 0.995  # share of all links
+TARGET = 0.995  # least chance to find a link
 PART_DOCS, PART_GRAMS = 2048, 2_000_000  # of a group that a task holds twice
 COLUMNS = 2048  # n-grams counted at once
 AT_ONCE = 4096
@@ -59,11 +58,16 @@ def signature(grams: np.ndarray) -> bytes:
     return least.astype(">u4").tobytes()
 
 
-def recall(similarity: np.ndarray | float, depth: int):
+def recall(similarity: float, depth: int) -> float:
     """Chance that two sets share a prefix of this depth in some tree."""
     return 1 - (1 - similarity**depth) ** TREES
 
 
+def depth_for(least: float) -> int:
+    """The longest prefix that finds each link with the target chance; one number if none does."""
+    return next((d for d in range(DEPTH, 1, -1) if recall(least, d) >= TARGET), 1)
+
+
 def candidates(classes: DataFrame, depth: int) -> DataFrame:
     """Links of each class (``id``, ``signature``) to the first one with the same prefix, tree by tree."""
     prefixes = F.array(*(F.xxhash64(F.lit(t), F.substring("signature", 4 * DEPTH * t + 1, 4 * depth)) for t in range(TREES)))
@@ -72,8 +76,8 @@ def candidates(classes: DataFrame, depth: int) -> DataFrame:
     return leaves.join(firsts, "prefix").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
 
-def compare(sets: list[np.ndarray], copies: np.ndarray, second: np.ndarray, across: bool, least: float, depth: int) -> tuple:
-    """For each set: its linked documents, those expected at full recall, and its smallest linked index.
+def compare(sets: list[np.ndarray], copies: np.ndarray, second: np.ndarray, across: bool, least: float) -> tuple:
+    """For each set: its linked documents and its smallest linked index.
 
     ``across``: only pairs with one set in the second part count.
     """
@@ -100,19 +104,18 @@ def compare(sets: list[np.ndarray], copies: np.ndarray, second: np.ndarray, acro
         linked &= second[:, None] != second
     links = linked @ copies.astype(np.float32)
     rows, columns = np.nonzero(linked)
-    full = np.bincount(rows, copies[columns] / recall(common[rows, columns], depth), n)
     root = np.arange(n)
     while True:
         now = root.copy()
         np.minimum.at(now, rows, root[columns])
         now = now[now]
         if (now == root).all():
-            return links, full, root
+            return links, root
         root = now
 
 
-def verified(docs: DataFrame, classes: DataFrame, groups: DataFrame, least: float, depth: int) -> DataFrame:
-    """``id, links, full, root`` for each candidate and task that compared it."""
+def verified(docs: DataFrame, classes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """``id, links, root`` for each candidate and task that compared it."""
     members = groups.join(classes.select("id", "n_grams", "copies"), "id")
     parts = F.greatest(F.ceil(F.count("*") / PART_DOCS), F.ceil(F.sum("n_grams") / PART_GRAMS)).cast("int")
     sizes = members.groupBy("root").agg(parts.alias("parts"))
@@ -138,9 +141,9 @@ def verified(docs: DataFrame, classes: DataFrame, groups: DataFrame, least: floa
                     second = np.array([x[3] for x in held])
                     copies = np.array([x[5] for x in held])
                     sets = [np.frombuffer(x[6], np.uint64) for x in held]
-                    links, full, root = compare(sets, copies, second, held[0][1] != held[0][2], least, depth)
+                    links, root = compare(sets, copies, second, held[0][1] != held[0][2], least)
                     for k in np.flatnonzero(links).tolist():
-                        yield ids[k], int(links[k]), float(full[k]), ids[root[k]]
+                        yield ids[k], int(links[k]), ids[root[k]]
                 held.clear()
             if row:
                 held.append(row)
@@ -148,7 +151,7 @@ def verified(docs: DataFrame, classes: DataFrame, groups: DataFrame, least: floa
         return step
 
     dealt = tasks.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "id")
-    return map_rows(dealt, start, "id long, links long, full double, root long", at_end=True)
+    return map_rows(dealt, start, "id long, links long, root long", at_end=True)
 
 
 def similar(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -169,12 +172,8 @@ def similar(docs: DataFrame, least: float = 0.8) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "n_grams", "signature")).alias("x"), F.count("*").alias("copies"))
         .select("same", F.col("x.doc_id").alias("id"), "x.n_grams", "x.signature", "copies")
     )
-    for depth in range(DEPTH, 0, -1):
-        groups = components(candidates(classes, depth))
-        links = cut_lineage(verified(docs, classes, groups, least, depth))
-        there, all_of_them = links.agg(F.coalesce(F.sum("links"), F.lit(0)), F.coalesce(F.sum("full"), F.lit(0.0))).first()
-        if there >= TARGET * all_of_them:
-            break
+    groups = components(candidates(classes, depth_for(least)))
+    links = cut_lineage(verified(docs, classes, groups, least))
     roots = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     named = classes.select("same", "id", "copies").join(counts, "id", "left").join(roots, "id", "left")
