@@ -20,13 +20,23 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that is equal but for white space; repeated rows go as well."""
-    return _keep(docs, exact.deduplicate(docs).where("kept")).dropDuplicates(["doc_id"])
+    """One document of each group that is equal but for white space; repeated rows go as well.
+
+    Different texts stay, also where they share a ``doc_id`` or have none.
+    """
+    kept = exact.deduplicate(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    marked = docs.withColumn("_text", exact.sha256(exact.normalized()))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_digest"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near duplicates."""
-    return _keep(docs, near.similar(docs).where("doc_id is null or doc_id = class_id"))
+    """One document, that with the smallest id, of each class of near duplicates.
+
+    Classes go by ``doc_id``, so rows that share one or have none all stay.
+    """
+    shared = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    return _keep(docs, near.similar(docs).where("doc_id = class_id").select("doc_id").union(shared.select("doc_id")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,6 +76,17 @@ def test_pipeline_keeps_the_columns_and_removes_copies(spark):
     assert full.agg(F.max("n")).first()[0] <= 2048 and full.agg(F.avg("n")).first()[0] > 2000
 
 
+def test_different_texts_with_one_id_or_none_stay(spark):
+    first, second, third = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(5, first), (5, second), (5, f"{second} "), (3, f"{first} more"), (None, third), (None, f"{third} {second}"), (None, third), (7, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = cut_lineage(corpus_pipeline.without_copies(spark, docs, ""))
+    found = sorted((r.doc_id or 0, r.text.strip()) for r in kept.collect())
+    assert found == sorted([(0, third), (0, f"{third} {second}"), (3, f"{first} more"), (5, first), (5, second)])
+    texts = {r.text.strip() for r in corpus_pipeline.without_near_copies(spark, kept, "").collect()}
+    assert texts >= {first, second, third, f"{third} {second}"}
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark):
     rows = [(1, None, None, None, 1), (1, None, None, None, 1), (2, "", "en", "a", 2), (None, "the same words", "en", None, 3), (3, "the same words", None, "a", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, same int")
