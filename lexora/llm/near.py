@@ -160,6 +160,8 @@ def similar(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Columns: ``doc_id, class_id, n_links``.  A class holds the documents that links connect, and its
     id is the smallest ``doc_id``.  Documents with equal sets of n-grams are linked.  Texts
     without a word, null ones included, have no links.  Rows that repeat a ``doc_id`` count as copies.
+    A row without ``doc_id`` is in the class of its equal sets; if none of these has one, its
+    class id is null and only they are its links.
     """
 
     def sketch(doc_id: int, text: str | None) -> list[tuple]:
@@ -169,7 +171,7 @@ def similar(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sketches = cut_lineage(map_rows(texts_of(docs), lambda: sketch, "doc_id long, same binary, n_grams int, signature binary"))
     classes = cut_lineage(
         sketches.where("same is not null").groupBy("same")
-        .agg(F.min(F.struct("doc_id", "n_grams", "signature")).alias("x"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "n_grams", "signature")).alias("x"), F.count("*").alias("copies"))
         .select("same", F.col("x.doc_id").alias("id"), "x.n_grams", "x.signature", "copies")
     )
     groups = components(candidates(classes, depth_for(least)))
