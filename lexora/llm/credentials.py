@@ -38,13 +38,14 @@ CLASSES = (
 ALLOWED = tuple(
     re.compile(p)
     for p in (
-        r"[+=/_-]*([A-Z]?[a-z]*|[A-Z]*)([+=/_-]+([A-Z]?[a-z]*|[A-Z]*|[0-9]{1,8}))*",
+        # Atomic groups and possessive repeats: each sign run is tried in one way only.
+        r"(?>[A-Z]?[a-z]+|[A-Z]+)?(?:[+=/_-]++(?>[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})?)*+",
         r"[0-9+/_=-]+",
         r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
         r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-][0-9-]+Z?",
     )
 )
-PART = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
+PART = [0.0, *(n * log2(n) for n in range(1, WINDOW + 2))]  # a window gains a character before it loses one
 
 
 def random_parts(string: str) -> Iterator[tuple[int, int]]:
@@ -93,7 +94,8 @@ def find(text: str) -> list[tuple[int, int, int]]:
 def scan(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end in code points) of every document.
 
-    Null texts count as empty; documents without secrets have an empty list.
+    Null texts count as empty; documents without secrets have an empty list.  Repeated rows
+    each get a row; an empty table gives an empty result.
     """
 
     def step(doc_id: int, text: str | None) -> list[tuple]:

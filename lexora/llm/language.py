@@ -140,7 +140,10 @@ def familiar(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
 
     It has at least half the mean score of all documents labelled with that language.
     Texts in other languages mostly score about a third; short or noisy ones more than half.
+    Without profiles no language can be told apart, so every document with a letter stays.
     """
+    if not profiles:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}"))).select("doc_id")
 
     def start():
         nearest = Nearest(profiles)

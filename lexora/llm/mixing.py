@@ -15,10 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexora.llm.shared import unused_name
 from lexora.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCKS = 1024  # of each source
+SPOTS = 1 << 30  # hash values that blocks are cut from
+BLOCKS = 1024  # of each source, at least
+SHARDS = 64  # at least
+SHARD_WORDS = 1 << 24  # about 100 MB of text
 
 
 def _hash(seed: int, *columns) -> Column:
@@ -49,18 +53,26 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int =
     )
 
 
-def mix(docs: DataFrame, shards: int = 64, seed: int = 0) -> DataFrame:
+def shards_for(words: int) -> int:
+    """A power of two that keeps shards near ``SHARD_WORDS`` words, ``SHARDS`` at least."""
+    return max(SHARDS, 1 << (words // SHARD_WORDS).bit_length())
+
+
+def mix(docs: DataFrame, shards: int | None = None, seed: int = 0) -> DataFrame:
     """How often and where the mix takes every document.
 
     Columns: ``doc_id, source, size`` (words), ``source_size, target, taken`` and ``draws``, a list of
     (shard, words).  Documents are taken whole, so a source may miss its target by half a document.
-    ``shards`` is a power of two.  Null texts have no words; documents that are not drawn have an empty list.  Rows
-    that repeat a ``doc_id`` are drawn one by one.  Reruns give the same mix.
+    ``shards`` is a power of two, which follows the number of words if it is not given.  Null texts have no words; documents that are not drawn have an empty list.  Rows
+    that repeat a ``doc_id`` are drawn one by one; an empty table gives an empty result.  Reruns give the same mix.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     measured = cut_lineage(
-        docs.select("doc_id", "source", size.alias("size"), F.pmod(_hash(seed, "doc_id"), F.lit(BLOCKS)).alias("block"))
+        docs.select("doc_id", "source", size.alias("size"), F.pmod(_hash(seed, "doc_id"), F.lit(SPOTS)).alias("spot"))
     )
+    if shards is None:
+        shards = shards_for(measured.agg(F.sum("size")).first()[0] or 0)
+    measured = measured.withColumn("block", F.col("spot") % max(BLOCKS, 16 * shards)).drop("spot")
     blocks = measured.groupBy("source", "block").agg(F.sum("size").alias("words"))
     quotas = targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")))
     quotas = cut_lineage(quotas)
@@ -105,13 +117,14 @@ def mix(docs: DataFrame, shards: int = 64, seed: int = 0) -> DataFrame:
 def take(docs: DataFrame, mixed: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` as ``mixed`` draws them, shard after shard, each in random order.
 
-    A document drawn twice gives two rows.  A ``doc_id`` that repeats is taken as its
-    first row in ``mixed`` says.
+    A document drawn twice gives two rows.  Rows that share a ``doc_id`` are all taken alike, by
+    those draws of theirs that sort last.
     """
-    draws = mixed.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.explode("draws").alias("_draw"))
-    rows = docs.join(draws, F.col("doc_id").eqNullSafe(F.col("_id")))
+    name, draw = unused_name("_id", docs), unused_name("_draw", docs)
+    draws = mixed.groupBy(F.col("doc_id").alias(name)).agg(F.max("draws").alias("draws"))
+    rows = docs.join(draws.select(name, F.explode("draws").alias(draw)), F.col("doc_id").eqNullSafe(F.col(name)))
     return (
-        rows.repartition(F.col("_draw.shard"))
-        .sortWithinPartitions(F.col("_draw.shard"), F.xxhash64(F.lit(seed), "doc_id", "_draw"))
+        rows.repartition(F.col(f"{draw}.shard"))
+        .sortWithinPartitions(F.col(f"{draw}.shard"), F.xxhash64(F.lit(seed), "doc_id", draw))
         .select(*docs.columns)
     )

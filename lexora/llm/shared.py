@@ -21,6 +21,14 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", "text", *more)
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, with underscores after it until no column of the frames is called so."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_rows(
     rows: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]], schema: str, at_end: bool = False
 ) -> DataFrame:

@@ -87,6 +87,22 @@ def test_different_texts_with_one_id_or_none_stay(spark):
     assert texts >= {first, second, third, f"{third} {second}"}
 
 
+def test_without_labels_only_texts_without_letters_go(spark):
+    rows = [(1, "plain words"), (2, "12 !?"), (3, None), (4, "жук")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_stages_take_columns_named_like_their_own(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text, "en", "a", 7, "x", "y", "z"), (2, f"{text} ", "en", "a", 8, "x", "y", "z"), (3, "some other words", "en", "b", 9, None, "y", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _id int, _text string, _digest string, _draw string")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = cut_lineage(stage(spark, docs, ""))
+        assert docs.columns[4:] == ["_id", "_text", "_digest", "_draw"]
+    assert {(r._id, r._text, r._digest, r._draw) for r in docs.collect()} <= {(8, "x", "y", "z"), (9, None, "y", "z")}
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark):
     rows = [(1, None, None, None, 1), (1, None, None, None, 1), (2, "", "en", "a", 2), (None, "the same words", "en", None, 3), (3, "the same words", None, "a", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, same int")
