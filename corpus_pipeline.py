@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexora.llm import exact, language, mixing, near, packing
-from lexora.session import cut_lineage
+from lexora.llm.shared import unused_name
+from lexora.session import delete_scratch, scratch_path
 
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of the ids."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    name = unused_name("_id", docs)
+    return docs.join(ids.select(F.col("doc_id").alias(name)), F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language: those without letters or far from every profile go."""
+    """Documents in a known language: those without letters or far from every profile go.
+
+    If no document has a language label, only those without letters go.
+    """
     return _keep(docs, language.familiar(docs, language.learn_profiles(docs)))
 
 
@@ -24,10 +29,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Different texts stay, also where they share a ``doc_id`` or have none.
     """
-    kept = exact.deduplicate(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    marked = docs.withColumn("_text", exact.sha256(exact.normalized()))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_digest"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    own_id, digest, own_text = (unused_name(name, docs) for name in ("_id", "_digest", "_text"))
+    kept = exact.deduplicate(docs).where("kept").select(F.col("doc_id").alias(own_id), F.col("digest").alias(digest))
+    marked = docs.withColumn(own_text, exact.sha256(exact.normalized()))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.col(own_text) == F.col(digest))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", own_text]).drop(own_text)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +65,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each one's result is stored and read by the next."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to ``documents``; each one's result is stored, read by the next and then deleted."""
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
+        path = scratch_path(spark)
+        done = stage(spark, docs, sf_dir)
+        done.write.parquet(path)
+        docs = spark.read.schema(done.schema).parquet(path)
+        if before:
+            delete_scratch(spark, before)
+        before = path
     return docs
