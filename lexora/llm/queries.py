@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexora.llm import credentials, exact, language, lines, mixing, near, packing, quality, token_files, topk
-from lexora.session import scratch_path
+from lexora.llm import alignment, credentials, exact, language, line_rules, lines, mixing, near, packing, quality, token_files, topk, vector_codes
+from lexora.session import cut_lineage, scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,14 +71,30 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The five embeddings with the largest inner product for every fiftieth one, in steps of 1/256."""
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in steps of 1/256; those that are null or hold null or non-finite components take no part."""
     usable = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     whole = "transform(embedding, x -> cast(floor(256 * cast(x as double)) as long)) as vector"
-    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").where(usable).selectExpr("vec_id", whole)
+    return spark.read.parquet(f"{folder}/embeddings.parquet").where(usable).selectExpr("vec_id", whole, "label")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one, in steps of 1/256."""
+    vectors = _whole_vectors(spark, folder).select("vec_id", "vector")
     return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codebook numbers, with its error, that of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(_whole_vectors(spark, folder))
+    found = cut_lineage(codes)
+    by_label = cut_lineage(found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that three or more documents share, but for their last holder."""
     found = lines.deduplicate_lines(_documents(spark, folder))
@@ -88,3 +105,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of sources weighted 1, 2 and 3 takes."""
     mixed = mixing.mix(_documents(spark, folder))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of every document and whether it stays when lines that fail the quality rules are taken out."""
+    found = line_rules.clean(_documents(spark, folder))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how often its linked ids are linked in all of them."""
+    found = alignment.compare(_documents(spark, folder))
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
