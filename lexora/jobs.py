@@ -577,19 +577,19 @@ def popular_queries(spark, root):
 def search_batch(spark, root, index: str | None = None):
     stored = search_index(spark, root, index)
     asked = rq.validate_requests(requests(spark, root))
-    return rq.search_batch(se.IndexedCatalog.build(stored.cat), asked, stored.postings)
+    return rq.search_batch(stored.cat, asked, stored.postings)
 
 
 def search_batch_summaries(spark, root, index: str | None = None):
     stored = search_index(spark, root, index)
     asked = rq.validate_requests(requests(spark, root))
-    return rq.batch_summaries(se.IndexedCatalog.build(stored.cat), asked, stored.postings)
+    return rq.batch_summaries(stored.cat, asked, stored.postings)
 
 
 def zero_result_queries(spark, root, index: str | None = None):
     stored = search_index(spark, root, index)
     asked = rq.validate_requests(requests(spark, root))
-    return rq.zero_result_queries(se.IndexedCatalog.build(stored.cat), asked, stored.postings)
+    return rq.zero_result_queries(stored.cat, asked, stored.postings)
 
 
 # ------------------------------------------------------------------ streams
@@ -615,21 +615,13 @@ def materialized_index_stream(spark, root, out: str | None = None):
     return state.read_view()
 
 
-def fixed_index(spark, root, out: str) -> tuple[se.IndexedCatalog, DataFrame]:
-    """Write the clean catalog's vectors and postings once and read them back."""
-    cat = clean(spark, root)
-    write_vectors(vector_backfill(cat), f"{out}/vectors")
-    vecs = spark.read.parquet(f"{out}/vectors").withColumn("search_vector", F.col("search_vector").cast(VECTOR_TYPE))
-    write_postings(postings_from_vectors(vecs), f"{out}/postings")
-    return se.IndexedCatalog.from_vectors(cat, vecs), spark.read.parquet(f"{out}/postings")
-
-
 def search_stream(spark, root, out: str | None = None):
     """Answer the request log read as a stream against a fixed catalog snapshot."""
     from lexora.streaming.request_stream import RequestAnswerer, start_request_stream
 
     out = out or work_dir(spark, "request-stream")
-    ic, postings = fixed_index(spark, root, f"{out}/index")
-    answerer = RequestAnswerer(spark, ic, postings, f"{out}/answers")
+    build_search_index(spark, root, f"{out}/index")
+    fixed = search_index(spark, root, f"{out}/index")
+    answerer = RequestAnswerer(spark, fixed.cat, fixed.postings, f"{out}/answers")
     start_request_stream(spark, answerer, table_path(root, "search_requests"), f"{out}/checkpoint").awaitTermination()
     return answerer.results()
