@@ -18,6 +18,8 @@ from lexora.functions.analyze import lexeme_array
 from lexora.functions.match import filter_match, mark_words, name_tier, with_cover_density
 from lexora.functions.query import parse_query
 from lexora.operators import changes as ch
+from lexora.operators import history as hi
+from lexora.operators import spelling
 from lexora.operators.context import column_context, table_context, union_all
 from lexora.operators.documents import analyze_simple, document_postings, search_documents
 from lexora.operators.fuzzy import trigram_postings, with_similarity
@@ -176,6 +178,16 @@ def catalog_diff(spark: SparkSession, root: str) -> DataFrame:
     return ch.catalog_diff(ch.catalog_entities(cat), after)
 
 
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that each schema, table and column has had, and from when to when it held."""
+    return hi.catalog_history(clean(spark, root), changes(spark, root))
+
+
+def owner_activity(spark: SparkSession, root: str) -> DataFrame:
+    """For every owner and day the number of tables and columns that the feed touched."""
+    return hi.owner_activity(clean(spark, root), changes(spark, root))
+
+
 def list_owners(spark: SparkSession, root: str) -> DataFrame:
     o = clean(spark, root).owners.select("id", "name", "email")
     return with_positions(o, [F.col("name").asc(), F.col("id").asc()]).withColumn(
@@ -592,6 +604,13 @@ def zero_result_queries(spark, root, index: str | None = None):
     return rq.zero_result_queries(stored.cat, asked, stored.postings)
 
 
+def spelling_suggestions(spark, root, index: str | None = None):
+    """For every word searched for that the catalog lacks, the most similar word in catalog names."""
+    stored = search_index(spark, root, index)
+    asked = rq.validate_requests(requests(spark, root)).where("valid")
+    return spelling.spelling_suggestions(asked, _named_entities(stored.cat), stored.postings)
+
+
 # ------------------------------------------------------------------ streams
 
 

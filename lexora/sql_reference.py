@@ -304,3 +304,37 @@ LEFT JOIN schema_map sm ON n.entity_type = 'table' AND sm.old_id = n.parent_id
 LEFT JOIN table_map tm ON n.entity_type = 'column' AND tm.old_id = n.parent_id
 """
 )
+
+_HISTORY_CTE = _VALID_CHANGES_CTE + ",\n" + CLEAN_CATALOG_CTE.replace("WITH o AS", "o AS", 1)
+
+CATALOG_HISTORY = _HISTORY_CTE + """,
+made AS (SELECT 'schema' AS entity_type, id AS entity_id, created_at FROM ok_s UNION ALL SELECT 'table', id, created_at FROM ok_t
+         UNION ALL SELECT 'column', id, created_at FROM ok_c),
+rows AS (SELECT entity_type, entity_id, NULL AS version, NULL AS change_id, created_at AS valid_from, name, description, parent_id, owner_id
+         FROM clean_entities JOIN made USING (entity_type, entity_id)
+         UNION ALL SELECT entity_type, entity_id, version, change_id, changed_at, name, description, parent_id, owner_id FROM valid),
+compared AS (SELECT *, row(name, description, parent_id, owner_id) AS now,
+             lag(row(name, description, parent_id, owner_id)) OVER w AS before, row_number() OVER w AS k
+             FROM rows WINDOW w AS (PARTITION BY entity_type, entity_id ORDER BY version NULLS FIRST, change_id)),
+states AS (SELECT * FROM compared WHERE k = 1 OR now IS DISTINCT FROM before)
+SELECT entity_type, entity_id, CAST(row_number() OVER w AS INTEGER) AS state, version, valid_from, lead(valid_from) OVER w AS valid_to,
+       name, description, parent_id, owner_id
+FROM states WINDOW w AS (PARTITION BY entity_type, entity_id ORDER BY version NULLS FIRST, change_id)
+"""
+
+OWNER_ACTIVITY = _HISTORY_CTE + """,
+owned AS (
+  SELECT entity_type, entity_id, changed_at, owner_id FROM valid WHERE entity_type = 'table'
+  UNION ALL
+  SELECT 'column', c.entity_id, c.changed_at, CASE WHEN t.found THEN t.owner_id ELSE k.owner_id END
+  FROM valid c
+  LEFT JOIN (SELECT x.change_id, true AS found, arg_max(row(y.owner_id), row(y.version, y.change_id))[1] AS owner_id
+             FROM valid x JOIN valid y ON x.entity_type = 'column' AND y.entity_type = 'table'
+              AND y.entity_id = x.parent_id AND y.changed_at <= x.changed_at GROUP BY x.change_id) t ON t.change_id = c.change_id
+  LEFT JOIN ok_t k ON k.id = c.parent_id
+  WHERE c.entity_type = 'column')
+SELECT w.owner_id, CAST(w.changed_at AS DATE) AS day, o.name AS owner_name,
+       count(DISTINCT entity_id) FILTER (entity_type = 'table') AS tables_changed,
+       count(DISTINCT entity_id) FILTER (entity_type = 'column') AS columns_changed, count(*) AS changes
+FROM owned w JOIN ok_o o ON o.id = w.owner_id GROUP BY ALL
+"""

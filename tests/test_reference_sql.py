@@ -15,6 +15,8 @@ CASES = {
     "late_changes": (jobs.late_changes, sql_reference.LATE_CHANGES),
     "catalog_apply_changes": (jobs.catalog_apply_changes, sql_reference.CATALOG_APPLY_CHANGES),
     "catalog_diff": (jobs.catalog_diff, sql_reference.CATALOG_DIFF),
+    "catalog_history": (jobs.catalog_history, sql_reference.CATALOG_HISTORY),
+    "owner_activity": (jobs.owner_activity, sql_reference.OWNER_ACTIVITY),
     "catalog_append": (jobs.catalog_append, sql_reference.CATALOG_APPEND),
     "list_owners": (jobs.list_owners, sql_reference.LIST_OWNERS),
     "list_schemas": (jobs.list_schemas, sql_reference.LIST_SCHEMAS),
