@@ -80,9 +80,13 @@ def build_search_index(spark: SparkSession, root: str, out: str) -> None:
 
 
 def search_index(spark: SparkSession, root: str, index: str | None = None) -> CatalogIndex:
-    """The stored index in ``index``; without a folder, the one that this process keeps for the tables in ``root``."""
+    """The stored index or release in ``index``; without a folder, the index that this process keeps for the tables in ``root``."""
+    from lexora.streaming.index_upkeep import IndexState, exists
+
+    if index and exists(spark, f"{index}/{un.POINTER}"):
+        return IndexState(spark, index).index()
     tables = [table_path(root, TABLE_FILES[r]) for r in RELATIONS]
-    return CatalogIndex(spark, index or kept_index(spark, tables, lambda out: build_search_index(spark, root, out)))
+    return CatalogIndex.read(spark, index or kept_index(spark, tables, lambda out: build_search_index(spark, root, out)))
 
 
 def changes(spark: SparkSession, root: str) -> DataFrame:
@@ -264,6 +268,12 @@ def inverted_index_build(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
+def feed_tag(feed: DataFrame) -> str:
+    """A name for a feed, so that only the same one is skipped when it comes again: another has other rows."""
+    rows, seen = feed.agg(F.count("*"), F.bit_xor(F.xxhash64("change_id", "version"))).first()
+    return f"feed-{rows}-{(seen or 0) & (1 << 64) - 1:x}"
+
+
 def index_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the index of the clean catalog, then bring it up to date with the feed as one batch."""
     from lexora.streaming.index_upkeep import IndexState
@@ -271,12 +281,22 @@ def index_upsert(spark: SparkSession, root: str, out: str | None = None) -> Data
     out = out or work_dir(spark, "index")
     state = IndexState.create(spark, clean(spark, root), out)
     feed = changes(spark, root)
-    # A feed with other rows has another tag, so only the same feed is skipped when it comes again.
-    rows, seen = feed.agg(F.count("*"), F.bit_xor(F.xxhash64("change_id", "version"))).first()
-    state.apply_batch(feed, f"feed-{rows}-{(seen or 0) & (1 << 64) - 1:x}")
+    state.apply_batch(feed, feed_tag(feed))
     return state.read_postings().select("lexeme", "entity_type", "entity_id", "positions")
 
 
+def catalog_release(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the feed to the release in ``out`` and publish catalog, view and postings as the next one; count what changed.
+
+    A new folder first gets the clean catalog as its release.  Searches take the folder as ``index``.
+    """
+    from lexora.streaming.index_upkeep import IndexState
+
+    state = IndexState.create(spark, clean(spark, root), out or work_dir(spark, "release"), with_view=True)
+    feed = changes(spark, root)
+    return state.release(feed, feed_tag(feed))
+
+
 def index_consistency_check(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
     """Compare the postings stored in ``index`` with a fresh analysis; without a folder, those of a new build."""
     stored = spark.read.parquet(index) if index else inverted_index_build(spark, root)

@@ -58,12 +58,19 @@ def query_vectors(postings: DataFrame, pq: ParsedQuery) -> DataFrame:
 
 
 class CatalogIndex:
-    """A clean catalog with the postings of its lexemes and of its names' trigrams, stored in a folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.cat = read_catalog_snapshot(spark, f"{folder}/clean")
-        self.postings = spark.read.parquet(f"{folder}/postings")
-        self.trigrams = spark.read.parquet(f"{folder}/trigrams")
+    """A clean catalog with the postings of its lexemes and of its names' trigrams."""
+
+    def __init__(self, cat: Catalog, postings: DataFrame, trigrams: DataFrame):
+        self.cat = cat
+        self.postings = postings
+        self.trigrams = trigrams
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> CatalogIndex:
+        """The index that :meth:`write` stored in a folder."""
+        return cls(
+            read_catalog_snapshot(spark, f"{folder}/clean"), spark.read.parquet(f"{folder}/postings"), spark.read.parquet(f"{folder}/trigrams")
+        )
 
     @staticmethod
     def write(cat: Catalog, folder: str) -> None:

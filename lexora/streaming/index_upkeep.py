@@ -9,37 +9,48 @@ force and is switched last, so a reader never sees a half-written index and a
 batch that failed is simply applied again.  When many segments have gathered,
 they are written as one.
 
+A batch also reads little.  Rows are kept in order of their keys, so only the parts of files
+that can hold a changed entity are read.  The catalog's rules reach from parents to children:
+children are looked up only when a schema or table appears, goes or changes what its
+children show.
+
 Replays are harmless: a change applies only over an older version of its
 entity, and a batch whose tag is already current is skipped.  A streaming
-query drives :meth:`IndexState.apply_batch` from ``foreachBatch`` with the
-micro-batch id as the tag, and Spark's checkpoint records which micro-batches
-are done.
+query drives :meth:`IndexState.apply_batch` from ``foreachBatch`` with its own id and that of
+the micro-batch as the tag, and Spark's checkpoint records which micro-batches are done.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexora.operators import changes as ch
+from lexora.operators.fuzzy import trigram_postings
 from lexora.operators.index import postings_from_vectors
 from lexora.operators.vectors import VECTOR_TYPE, with_entity_vector
+from lexora.plans.stored import CatalogIndex
 from lexora.plans.unified import POINTER, VIEW_COLUMNS, _write_pointer, current_snapshots
 from lexora.session import cut_lineage, stream_source
-from lexora.sources.catalog import Catalog
+from lexora.sources.catalog import MAX_NAME_LENGTH, Catalog
 
 _KEYS = ["entity_type", "entity_id"]
 _ORDER = {
+    "merged": _KEYS,
+    "entities": _KEYS,
+    "vectors": _KEYS,
     "postings": ["lexeme", "entity_type", "entity_id"],
     "view": ["schema_id", "owner_id", "result_type", "entity_id"],
 }
 MAX_SEGMENTS = 8
+RELEASE_COUNTS = ["entities", "added", "changed", "removed", "view_changed", "postings_added", "postings_removed"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -50,16 +61,16 @@ def entity_vectors(entities: DataFrame) -> DataFrame:
     return with_entity_vector(entities.select(*_KEYS, "name", "description")).select(*_KEYS, "search_vector")
 
 
-def view_rows(entities: DataFrame, owners: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Unified-view rows of long-form entities, vectors taken from ``vectors``."""
+def view_rows(entities: DataFrame, context: DataFrame, owners: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Unified-view rows of long-form entities, with names from the schemas and tables in ``context``."""
     nl, ns = F.lit(None).cast("bigint"), F.lit(None).cast("string")
     e = entities.join(vectors, _KEYS, "left").withColumn(
         "search_vector", F.coalesce(F.col("search_vector"), F.array().cast(VECTOR_TYPE))
     )
-    schemas = entities.where(F.col("entity_type") == "schema").select(
+    schemas = context.where(F.col("entity_type") == "schema").select(
         F.col("entity_id").alias("schema_id"), F.col("name").alias("schema_name")
     )
-    tables = entities.where(F.col("entity_type") == "table").select(
+    tables = context.where(F.col("entity_type") == "table").select(
         F.col("entity_id").alias("table_id"), F.col("name").alias("table_name"),
         F.col("parent_id").alias("schema_id"), F.col("owner_id").alias("t_owner"),
     )
@@ -110,18 +121,18 @@ class IndexState:
     @classmethod
     def create(cls, spark: SparkSession, cat: Catalog, root: str, with_view: bool = False) -> IndexState:
         state = cls(spark, root, with_view)
-        if _exists(spark, f"{root}/{POINTER}"):
+        if exists(spark, f"{root}/{POINTER}"):
             return state
         first = state._new_segment("initial")
         cat.owners.write.mode("overwrite").parquet(f"{root}/owners")
         state._store(first, "merged", ch.catalog_entities(cat))
         entities = state._rows("merged", [first])
         state._store(first, "entities", entities)
-        state._store(first, "vectors", entity_vectors(entities))
+        state._store(first, "vectors", cut_lineage(entity_vectors(entities)))  # ordering reads its rows twice
         vectors = state._rows("vectors", [first])
         state._store(first, "postings", postings_from_vectors(vectors))
         if with_view:
-            state._store(first, "view", view_rows(entities, state.read_owners(), vectors))
+            state._store(first, "view", view_rows(entities, entities, state.read_owners(), vectors))
         _write_pointer(spark, root, first)
         return state
 
@@ -137,14 +148,17 @@ class IndexState:
         if replaced is not None:
             replaced.select(*_KEYS).write.parquet(f"{segment}/{part}-replaced")
 
-    def _rows(self, part: str, segments: list[str] | None = None) -> DataFrame:
-        """The rows in force of a part: those that no later segment replaces."""
+    def _rows(self, part: str, segments: list[str] | None = None, keys: Column | None = None) -> DataFrame:
+        """The rows in force of a part: those that no later segment replaces.
+
+        ``keys`` is a condition on entity_type and entity_id that reaches the scans.
+        """
         segments = segments or current_snapshots(self.spark, self.root)
         ages = list(enumerate(reversed(segments)))
 
         def union(suffix: str, of: list[tuple[int, str]]) -> DataFrame:
             parts = [self.spark.read.parquet(f"{s}/{part}{suffix}").withColumn("_age", F.lit(age)) for age, s in of]
-            return reduce(DataFrame.unionByName, parts)
+            return reduce(DataFrame.unionByName, [p.where(keys) for p in parts] if keys is not None else parts)
 
         rows = union("", ages)
         if len(ages) > 1:
@@ -178,39 +192,113 @@ class IndexState:
 
     # -- updates
 
-    def apply_batch(self, changes: DataFrame, tag: str) -> None:
-        """Apply one batch of raw change rows; a tag that was applied last is skipped."""
+    def _find(self, part: str, segments: list[str], wanted: DataFrame) -> DataFrame:
+        """The rows in force of the wanted entities; only the range of their ids is read."""
+        kind = "result_type" if part == "view" else "entity_type"
+        ranges = wanted.groupBy("entity_type").agg(F.min("entity_id").alias("a"), F.max("entity_id").alias("b")).collect()
+        near = [(F.col("entity_type") == r.entity_type) & F.col("entity_id").between(r.a, r.b) for r in ranges]
+        rows = self._rows(part, segments, reduce(Column.__or__, near, F.lit(False)) if part != "view" else None)
+        return rows.join(wanted.select(F.col("entity_type").alias(kind), "entity_id").distinct(), [kind, "entity_id"], "left_semi")
+
+    def _children(self, part: str, segments: list[str], level: str, parents: DataFrame) -> DataFrame:
+        """The rows in force of a level below the given parents; nothing is read if there are none."""
+        if parents.isEmpty():
+            return self._rows(part, segments, F.lit(False))
+        own = parents.select(F.col("entity_id").alias("parent_id")).distinct()
+        return self._rows(part, segments, F.col("entity_type") == level).join(own, "parent_id", "left_semi")
+
+    def apply_batch(self, changes: DataFrame, tag: str) -> str | None:
+        """Apply one batch of raw change rows and return its segment; a tag that was applied last is skipped."""
         before = current_snapshots(self.spark, self.root)
         if before[0].startswith(f"{self.root}/state-{tag}-"):
-            return
+            return None
         new = self._new_segment(tag)
         now = [new, *before]
         ch.write_quarantine(changes, f"{self.root}/quarantine/{tag}")
         latest = cut_lineage(ch.latest_changes(changes))
         named = latest.select(*_KEYS)
-        self._store(new, "merged", ch.merge_changes(self.read_merged().join(named, _KEYS, "left_semi"), latest), named)
+        self._store(new, "merged", cut_lineage(ch.merge_changes(self._find("merged", before, named), latest)), named)
 
-        # The rules reach from parents to children, so the whole catalog is checked, but only differences are written.
-        owners, old_entities = self.read_owners(), self.read_entities()
-        cleaned = ch.reclean_entities(self._rows("merged", now), owners)
-        diff = cut_lineage(ch.catalog_diff(old_entities, cleaned))
-        touched = diff.select(*_KEYS).union(named).distinct()
-        self._store(new, "entities", cleaned.join(touched, _KEYS, "left_semi"), touched)
-        entities = self._rows("entities", now)
+        owners = self.read_owners()
+        touched, cleaned = self._clean(named, owners, before, now)
+        self._store(new, "entities", cleaned, touched)
+        diff = cut_lineage(ch.catalog_diff(self._find("entities", before, touched), cleaned))
 
         text_changed = diff.where(
             F.col("change").isin("added", "removed")
             | F.array_contains("changed_fields", "name")
             | F.array_contains("changed_fields", "description")
         ).select(*_KEYS)
-        self._store(new, "vectors", entity_vectors(entities.join(text_changed, _KEYS, "left_semi")), text_changed)
+        self._store(new, "vectors", cut_lineage(entity_vectors(cleaned.join(text_changed, _KEYS, "left_semi"))), text_changed)
         self._store(new, "postings", postings_from_vectors(self._rows("vectors", [new])), text_changed)
         if self.with_view:
-            shown = self._shown_differently(diff, old_entities, entities)
-            rows = view_rows(entities, owners, self._rows("vectors", now))
-            own = shown.withColumnRenamed("entity_type", "result_type")
-            self._store(new, "view", rows.join(own, ["result_type", "entity_id"], "left_semi"), shown)
+            shown = cut_lineage(self._shown_differently(diff, now))
+            context = self._rows("entities", now, F.col("entity_type") != "column")
+            rows = view_rows(self._find("entities", now, shown), context, owners, self._find("vectors", now, shown))
+            self._store(new, "view", rows, shown)
         _write_pointer(self.spark, self.root, *(now if len(now) <= MAX_SEGMENTS else [self._as_one(now, tag)]))
+        return new
+
+    def _clean(self, named: DataFrame, owners: DataFrame, before: list[str], now: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Apply the catalog's rules to changed entities and to all below a schema or table that appears or goes.
+
+        Returns the keys of the entities checked and the rows of those that pass.
+        """
+        checked, passed, flipped = [], [], None
+        for level in ("schema", "table", "column"):
+            own = named.where(F.col("entity_type") == level)
+            rows = self._find("merged", now, own)
+            if flipped is not None:
+                rows = rows.unionByName(self._children("merged", now, level, flipped).join(own, _KEYS, "left_anti"))
+            rows = cut_lineage(rows)
+            ok = rows.where(F.col("name").isNotNull() & (F.length("name") <= MAX_NAME_LENGTH))
+            if checked:  # a parent counts as it is now: as just checked, or else as before
+                above = F.col("entity_type") == ("schema" if level == "table" else "table")
+                parents = self._rows("entities", before, above).join(checked[-1], _KEYS, "left_anti").select(*_KEYS).unionByName(passed[-1].select(*_KEYS))
+                ok = ok.join(parents.select(F.col("entity_id").alias("parent_id")), "parent_id", "left_semi")
+            if level == "table":
+                known = owners.select(F.col("id").alias("owner_id"))
+                ok = ok.where("owner_id is null").unionByName(ok.join(known, "owner_id", "left_semi"))
+            checked.append(rows.select(*_KEYS))
+            passed.append(cut_lineage(ok.select(*ch.ENTITY_COLUMNS)))
+            was = self._find("entities", before, checked[-1]).select(*_KEYS)
+            is_now = passed[-1].select(*_KEYS)
+            flipped = cut_lineage(was.join(is_now, _KEYS, "left_anti").unionByName(is_now.join(was, _KEYS, "left_anti")))
+        return reduce(DataFrame.unionByName, checked), cut_lineage(reduce(DataFrame.unionByName, passed))
+
+    def release(self, changes: DataFrame, tag: str) -> DataFrame:
+        """Apply a feed, publish catalog, view and postings together, and count what changed for each entity type.
+
+        Before and after are compared for the entities that the batch touched only.
+        """
+        before = current_snapshots(self.spark, self.root)
+        new = self.apply_batch(changes, tag)
+        total = self.read_entities().groupBy("entity_type").agg(F.count("*").alias("entities"))
+        parts = [total]
+        if new:
+            replaced = {part: self.spark.read.parquet(f"{new}/{part}-replaced") for part in ("entities", "vectors", "view")}
+            diff = ch.catalog_diff(self._find("entities", before, replaced["entities"]), self._rows("entities", [new]))
+            parts.append(diff.groupBy("entity_type").agg(*(F.count_if(F.col("change") == c).alias(c) for c in ("added", "changed", "removed"))))
+
+            shown = F.struct(*(c for c in VIEW_COLUMNS if c not in ("result_type", "entity_id"))).alias("row")
+            views = [v.select("result_type", "entity_id", shown) for v in (self._find("view", before, replaced["view"]), self._rows("view", [new]))]
+            same = (F.col("a.result_type") == F.col("b.result_type")) & (F.col("a.entity_id") == F.col("b.entity_id"))
+            differ = views[0].alias("a").join(views[1].alias("b"), same).where("a.row != b.row")
+            parts.append(differ.groupBy(F.col("a.result_type").alias("entity_type")).agg(F.count("*").alias("view_changed")))
+
+            was = postings_from_vectors(self._find("vectors", before, replaced["vectors"]))
+            now = postings_from_vectors(self._rows("vectors", [new]))
+            for name, rows in (("postings_added", now.exceptAll(was)), ("postings_removed", was.exceptAll(now))):
+                parts.append(rows.groupBy("entity_type").agg(F.count("*").alias(name)))
+        types = self.spark.range(1).select(F.explode(F.array(*map(F.lit, ch.ENTITY_TYPES))).alias("entity_type"))
+        joined = reduce(lambda a, b: a.join(b, "entity_type", "left"), parts, types)
+        counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c in joined.columns else F.lit(0).cast("bigint").alias(c) for c in RELEASE_COUNTS]
+        return cut_lineage(joined.select("entity_type", *counts))
+
+    def index(self) -> CatalogIndex:
+        """The published catalog and postings, as searches take them."""
+        entities = self.read_entities()
+        return CatalogIndex(ch.entities_to_catalog(entities, self.read_owners()), self.read_postings(), trigram_postings(entities))
 
     def _as_one(self, segments: list[str], tag: str) -> str:
         """Write the rows in force as a single segment."""
@@ -219,25 +307,14 @@ class IndexState:
             self._store(whole, part, self._rows(part, segments))
         return whole
 
-    def _shown_differently(self, diff: DataFrame, old_entities: DataFrame, new_entities: DataFrame) -> DataFrame:
-        """Keys of changed entities and of children whose parent's context changed."""
-        changed = diff.select(*_KEYS)
-        schemas_ctx = diff.where(
-            (F.col("entity_type") == "schema") & ((F.col("change") != "changed") | F.array_contains("changed_fields", "name"))
-        ).select(F.col("entity_id").alias("schema_id"))
-        tables_ctx = diff.where(F.col("entity_type") == "table").select(F.col("entity_id").alias("table_id"))
-        both = old_entities.unionByName(new_entities)
-        tables = both.where(F.col("entity_type") == "table").select(
-            F.col("entity_id").alias("table_id"), F.col("parent_id").alias("schema_id")
-        ).distinct()
-        tables_of_schemas = tables.join(schemas_ctx, "schema_id", "left_semi").select("table_id")
-        ctx_tables = tables_ctx.unionByName(tables_of_schemas).distinct()
-        children = both.where(F.col("entity_type") == "column").select(
-            F.col("entity_id"), F.col("parent_id").alias("table_id")
-        ).join(ctx_tables, "table_id", "left_semi").select(F.lit("column").alias("entity_type"), "entity_id")
-        return changed.unionByName(
-            tables_of_schemas.select(F.lit("table").alias("entity_type"), F.col("table_id").alias("entity_id"))
-        ).unionByName(children).distinct()
+    def _shown_differently(self, diff: DataFrame, now: list[str]) -> DataFrame:
+        """Keys of changed entities and of those that show the name, schema or owner of a changed parent."""
+        renamed = diff.where((F.col("entity_type") == "schema") & F.array_contains("changed_fields", "name"))
+        tables = cut_lineage(self._children("entities", now, "table", renamed).select(*_KEYS))
+        shown = F.arrays_overlap("changed_fields", F.array(*map(F.lit, ("name", "parent_id", "owner_id"))))
+        changed = diff.where((F.col("entity_type") == "table") & shown).select(*_KEYS).unionByName(tables)
+        columns = self._children("entities", now, "column", changed).select(*_KEYS)
+        return diff.select(*_KEYS).unionByName(tables).unionByName(columns).distinct()
 
 
 def start_stream(spark: SparkSession, state: IndexState, changes_path: str, checkpoint: str,
@@ -248,8 +325,12 @@ def start_stream(spark: SparkSession, state: IndexState, changes_path: str, chec
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = stream_source(spark, reader, changes_path)
 
+    @cache
+    def query_id() -> str:
+        return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state.apply_batch(batch, f"batch-{batch_id:010d}")
+        state.apply_batch(batch, f"{query_id()}-{batch_id:010d}")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

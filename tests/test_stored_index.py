@@ -12,7 +12,7 @@ from lexora.plans.stored import CatalogIndex, kept_index
 def stored(spark, golden, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("index"))
     CatalogIndex.write(golden, folder)
-    return CatalogIndex(spark, folder)
+    return CatalogIndex.read(spark, folder)
 
 
 @pytest.mark.parametrize("q", ["user", '"user account" or customer', "-user", "the"])
