@@ -125,10 +125,10 @@ class IndexState:
             return state
         first = state._new_segment("initial")
         cat.owners.write.mode("overwrite").parquet(f"{root}/owners")
-        state._store(first, "merged", ch.catalog_entities(cat))
+        state._store(first, "merged", cut_lineage(ch.catalog_entities(cat)))  # ordering reads its rows twice
         entities = state._rows("merged", [first])
         state._store(first, "entities", entities)
-        state._store(first, "vectors", cut_lineage(entity_vectors(entities)))  # ordering reads its rows twice
+        state._store(first, "vectors", cut_lineage(entity_vectors(entities)))
         vectors = state._rows("vectors", [first])
         state._store(first, "postings", postings_from_vectors(vectors))
         if with_view:
@@ -220,9 +220,9 @@ class IndexState:
         self._store(new, "merged", cut_lineage(ch.merge_changes(self._find("merged", before, named), latest)), named)
 
         owners = self.read_owners()
-        touched, cleaned = self._clean(named, owners, before, now)
+        touched, was, cleaned = self._clean(named, owners, before, now)
         self._store(new, "entities", cleaned, touched)
-        diff = cut_lineage(ch.catalog_diff(self._find("entities", before, touched), cleaned))
+        diff = cut_lineage(ch.catalog_diff(was, cleaned))
 
         text_changed = diff.where(
             F.col("change").isin("added", "removed")
@@ -239,18 +239,19 @@ class IndexState:
         _write_pointer(self.spark, self.root, *(now if len(now) <= MAX_SEGMENTS else [self._as_one(now, tag)]))
         return new
 
-    def _clean(self, named: DataFrame, owners: DataFrame, before: list[str], now: list[str]) -> tuple[DataFrame, DataFrame]:
+    def _clean(self, named: DataFrame, owners: DataFrame, before: list[str], now: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Apply the catalog's rules to changed entities and to all below a schema or table that appears or goes.
 
-        Returns the keys of the entities checked and the rows of those that pass.
+        Returns the keys of the entities checked, their rows in the catalog so far and those that pass now.
         """
-        checked, passed, flipped = [], [], None
+        merged, old = cut_lineage(self._find("merged", now, named)), cut_lineage(self._find("entities", before, named))
+        checked, was, passed, flipped = [], [], [], None
         for level in ("schema", "table", "column"):
-            own = named.where(F.col("entity_type") == level)
-            rows = self._find("merged", now, own)
-            if flipped is not None:
-                rows = rows.unionByName(self._children("merged", now, level, flipped).join(own, _KEYS, "left_anti"))
-            rows = cut_lineage(rows)
+            own = F.col("entity_type") == level
+            rows, earlier = merged.where(own), old.where(own)
+            if flipped is not None and not flipped.isEmpty():
+                below = cut_lineage(self._children("merged", now, level, flipped).join(named, _KEYS, "left_anti"))
+                rows, earlier = rows.unionByName(below), earlier.unionByName(self._find("entities", before, below))
             ok = rows.where(F.col("name").isNotNull() & (F.length("name") <= MAX_NAME_LENGTH))
             if checked:  # a parent counts as it is now: as just checked, or else as before
                 above = F.col("entity_type") == ("schema" if level == "table" else "table")
@@ -260,11 +261,11 @@ class IndexState:
                 known = owners.select(F.col("id").alias("owner_id"))
                 ok = ok.where("owner_id is null").unionByName(ok.join(known, "owner_id", "left_semi"))
             checked.append(rows.select(*_KEYS))
+            was.append(earlier.select(*ch.ENTITY_COLUMNS))
             passed.append(cut_lineage(ok.select(*ch.ENTITY_COLUMNS)))
-            was = self._find("entities", before, checked[-1]).select(*_KEYS)
-            is_now = passed[-1].select(*_KEYS)
-            flipped = cut_lineage(was.join(is_now, _KEYS, "left_anti").unionByName(is_now.join(was, _KEYS, "left_anti")))
-        return reduce(DataFrame.unionByName, checked), cut_lineage(reduce(DataFrame.unionByName, passed))
+            gone, come = (a.select(*_KEYS).join(b.select(*_KEYS), _KEYS, "left_anti") for a, b in ((was[-1], passed[-1]), (passed[-1], was[-1])))
+            flipped = gone.unionByName(come)
+        return tuple(reduce(DataFrame.unionByName, parts) for parts in (checked, was, passed))
 
     def release(self, changes: DataFrame, tag: str) -> DataFrame:
         """Apply a feed, publish catalog, view and postings together, and count what changed for each entity type.
