@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexora.functions.analyze import lexeme_array
-from lexora.functions.match import filter_match, mark_words, name_tier, with_cover_density
+from lexora.functions.match import drop_helpers, filter_match, mark_words, name_tier, tiered_rank, with_cover_density, with_match
 from lexora.functions.query import parse_query
 from lexora.operators import changes as ch
 from lexora.operators import history as hi
@@ -319,8 +319,19 @@ def top_lexemes_approx(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ matching
 
 
+def _matching_vectors(spark: SparkSession, root: str, q: str) -> DataFrame:
+    """Entities that match q, with their entries of its lexemes, from the stored postings."""
+    pq = parse_query(q)
+    return filter_match(search_index(spark, root).vectors(pq), pq)
+
+
+def _matching_rows(spark: SparkSession, root: str, q: str) -> DataFrame:
+    """Rows of the stored view that match q."""
+    return filter_match(search_index(spark, root).view_for(q), parse_query(q))
+
+
 def _match(spark: SparkSession, root: str, q: str) -> DataFrame:
-    return filter_match(vectors(spark, root), parse_query(q)).select("entity_type", "entity_id")
+    return _matching_vectors(spark, root, q).select("entity_type", "entity_id")
 
 
 def match_websearch(spark, root, q: str = 'customer OR "unit price" -archived'):
@@ -344,7 +355,7 @@ def match_phrase(spark, root, q: str = '"unit price"'):
 
 
 def match_empty(spark, root, q: str = "the", page_no: int = 1, page_size: int = 20):
-    hits = se.flagship_hits(indexed(spark, root), q)
+    hits = se.flagship_hits(search_index(spark, root).for_query(q), q)
     return se.page_summary(hits, q, page_no, page_size)
 
 
@@ -376,48 +387,27 @@ def column_context_job(spark, root):
 
 def rank_cover_density(spark, root, q: str = "customer account"):
     pq = parse_query(q)
-    return with_cover_density(filter_match(vectors(spark, root), pq), pq).select("entity_type", "entity_id", "r")
-
-
-def _entity_frames(ic: se.IndexedCatalog) -> DataFrame:
-    return union_all([
-        ic.schemas.select(F.lit("schema").alias("entity_type"), F.col("id").alias("entity_id"), "name", "description", "search_vector"),
-        ic.tables.select(F.lit("table").alias("entity_type"), F.col("id").alias("entity_id"), "name", "description", "search_vector"),
-        ic.columns.select(F.lit("column").alias("entity_type"), F.col("id").alias("entity_id"), "name", "description", "search_vector"),
-    ])
+    return with_cover_density(_matching_vectors(spark, root, q), pq).select("entity_type", "entity_id", "r")
 
 
 def rank_tiered(spark, root, q: str = "customer"):
-    pq = parse_query(q)
-    e = _entity_frames(indexed(spark, root))
-    hits = with_cover_density(filter_match(e, pq), pq)
-    tier = name_tier(F.col("name"), q)
-    from lexora.functions.match import tiered_rank
-
-    return hits.select("entity_type", "entity_id", "r", tier.alias("tier")).withColumn(
+    hits = with_cover_density(_matching_rows(spark, root, q), parse_query(q))
+    return hits.select(F.col("result_type").alias("entity_type"), "entity_id", "r", name_tier(F.col("name"), q).alias("tier")).withColumn(
         "rank", tiered_rank(F.col("entity_type"), F.col("tier"), F.col("r"))
     )
 
 
 def highlight_name(spark, root, q: str = "customer"):
-    pq = parse_query(q)
-    hits = filter_match(_entity_frames(indexed(spark, root)), pq)
-    return hits.select(
-        "entity_type", "entity_id",
-        mark_words(F.col("name"), F.col("search_vector"), pq.positive_lexemes).alias("name_highlight"),
+    return _matching_rows(spark, root, q).select(
+        F.col("result_type").alias("entity_type"), "entity_id",
+        mark_words(F.col("name"), F.col("search_vector"), parse_query(q).positive_lexemes).alias("name_highlight"),
     )
 
 
 def highlight_fragments(spark, root, q: str = "customer"):
-    from lexora.functions.highlight import fragment_column
-
-    pq = parse_query(q)
-    hits = filter_match(_entity_frames(indexed(spark, root)), pq)
-    return hits.select(
-        "entity_type", "entity_id",
-        fragment_column(F.col("description"), F.col("search_vector"), pq.positive_lexemes).alias(
-            "description_highlight"
-        ),
+    """Excerpts of every match; only the matches' texts are analysed."""
+    return se.with_excerpts(_matching_rows(spark, root, q), parse_query(q)).select(
+        F.col("result_type").alias("entity_type"), "entity_id", "description_highlight"
     )
 
 
@@ -426,9 +416,7 @@ def highlight_fragments(spark, root, q: str = "customer"):
 
 def _indirect(spark, root, q: str, owner_id, schema_id) -> DataFrame:
     """Via-column roll-up of the tables that pass the filters and do not match q themselves."""
-    from lexora.functions.match import drop_helpers, with_match
-
-    ic = indexed(spark, root)
+    ic = search_index(spark, root).for_query(q)
     pq = parse_query(q)
     roll = se.rollup_via_columns(se.column_hits(ic, pq, owner_id, schema_id))
     t = drop_helpers(with_match(se.scope_filter(ic.tables, owner_id, schema_id), pq, out="matched"))
@@ -453,22 +441,16 @@ def matched_columns(spark, root, q: str = "customer", owner_id=None, schema_id=N
 
 
 def parent_expand(spark, root, q: str = "customer"):
-    return se.parent_rows(indexed(spark, root), parse_query(q)).select(
+    return se.parent_rows(search_index(spark, root).for_query(q), parse_query(q)).select(
         "table_id", "rank", "name_highlight", "description_highlight", "schema_id", "schema_name", "owner_id",
         "owner_name",
     )
 
 
 def dedupe_best(spark, root, q: str = "customer"):
-    ic = indexed(spark, root)
-    pq = parse_query(q)
-    e = _entity_frames(ic)
-    direct = with_cover_density(filter_match(e, pq), pq).select(
-        F.col("entity_type").alias("result_type"), "entity_id", F.col("r").alias("rank"),
-        F.lit("direct").alias("source"),
-    )
-    cols = with_cover_density(filter_match(ic.columns, pq), pq)
-    parents = cols.groupBy("table_id").agg(F.max("r").alias("_m")).select(
+    hits = with_cover_density(_matching_rows(spark, root, q), parse_query(q))
+    direct = hits.select("result_type", "entity_id", F.col("r").alias("rank"), F.lit("direct").alias("source"))
+    parents = hits.where("result_type = 'column'").groupBy("table_id").agg(F.max("r").alias("_m")).select(
         F.lit("table").alias("result_type"), F.col("table_id").alias("entity_id"),
         F.round(0.9 * F.col("_m"), 6).alias("rank"), F.lit("parent").alias("source"),
     )
@@ -477,28 +459,25 @@ def dedupe_best(spark, root, q: str = "customer"):
 
 
 def union_entities(spark, root, q: str = "customer"):
-    ic = indexed(spark, root)
-    pq = parse_query(q)
-    v = un.unified_view(ic)
-    return filter_match(v, pq).drop("search_vector")
+    return _matching_rows(spark, root, q).drop("search_vector")
 
 
 def total_count(spark, root, q: str = "customer", owner_id=None, schema_id=None):
-    hits = se.flagship_hits(indexed(spark, root), q, owner_id, schema_id).select("result_type", "entity_id")
+    hits = se.flagship_hits(search_index(spark, root).for_query(q), q, owner_id, schema_id).select("result_type", "entity_id")
     from lexora.operators.order import attach_count
 
     return attach_count(hits, hits)
 
 
 def paginate(spark, root, q: str = "customer", page_no: int = 2, page_size: int = 20):
-    hits = se.flagship_hits(indexed(spark, root), q)
+    hits = se.flagship_hits(search_index(spark, root).for_query(q), q)
     from lexora.operators.order import page
 
     return page(hits, se.flagship_order(), page_no, page_size).select("result_type", "entity_id", "position")
 
 
 def page_summary(spark, root, q: str = "customer", page_no: int = 1, page_size: int = 20):
-    return se.page_summary(se.flagship_hits(indexed(spark, root), q), q, page_no, page_size)
+    return se.page_summary(se.flagship_hits(search_index(spark, root).for_query(q), q), q, page_no, page_size)
 
 
 def search_unpaged(spark, root, q: str = "customer", owner_id=None, schema_id=None, index: str | None = None):
@@ -531,14 +510,14 @@ def materialized_index(spark, root, out: str | None = None):
 
 def search_unified(spark, root, q: str = "customer", owner_id=None, schema_id=None, page_no=1, page_size=20,
                    index: str | None = None):
-    view = un.unified_view(search_index(spark, root, index).for_query(q))
-    return un.search_unified(view, q, owner_id, schema_id, page_no, page_size)
+    """Flat search of the stored view."""
+    return un.search_unified(search_index(spark, root, index).view_for(q), q, owner_id, schema_id, page_no, page_size)
 
 
 def search_with_parents(spark, root, q: str = "customer", owner_id=None, schema_id=None, page_no=1, page_size=20,
                         index: str | None = None):
-    view = un.unified_view(search_index(spark, root, index).for_query(q))
-    return un.search_with_parents(view, q, owner_id, schema_id, page_no, page_size)
+    stored = search_index(spark, root, index)
+    return un.search_with_parents(stored.view_for(q), q, owner_id, schema_id, page_no, page_size, tables=stored.view)
 
 
 def trigram_similarity(spark, root, text: str = "custmer", threshold: float = 0.3):
@@ -556,12 +535,12 @@ def trigram_index(spark, root, out: str | None = None):
 
 
 def rank_frequency(spark, root, q: str = "customer account"):
-    return un.rank_frequency(vectors(spark, root), q)
+    return un.rank_frequency(search_index(spark, root).vectors(parse_query(q)), q)
 
 
 def search_hybrid(spark, root, q: str = "customer", fuzzy_text: str = "custmer", index: str | None = None):
     stored = search_index(spark, root, index)
-    return un.search_hybrid(un.unified_view(stored.for_query(q, every_entity=True)), stored.trigrams, q, fuzzy_text)
+    return un.search_hybrid(_named_entities(stored.cat), stored.vectors(parse_query(q)), stored.trigrams, q, fuzzy_text)
 
 
 # ------------------------------------------------------------------ documents

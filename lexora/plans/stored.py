@@ -17,6 +17,7 @@ from lexora.operators.fuzzy import trigram_postings
 from lexora.operators.index import lookup, postings_from_vectors, write_postings
 from lexora.operators.vectors import LEVEL_RELATION, VECTOR_TYPE, vector_backfill
 from lexora.plans.search import IndexedCatalog
+from lexora.plans.unified import VIEW_COLUMNS, unified_view, write_clustered
 from lexora.session import cut_lineage, scratch_path
 from lexora.sources.catalog import Catalog, read_catalog_snapshot, write_catalog_snapshot
 
@@ -57,20 +58,25 @@ def query_vectors(postings: DataFrame, pq: ParsedQuery) -> DataFrame:
     return found.select("entity_type", "entity_id", vector.alias("search_vector"))
 
 
+def context_view(cat: Catalog) -> DataFrame:
+    """The unified view without vectors, so no text is analysed."""
+    return unified_view(IndexedCatalog.build(cat)).drop("search_vector")
+
+
 class CatalogIndex:
-    """A clean catalog with the postings of its lexemes and of its names' trigrams."""
+    """A clean catalog with the postings of its lexemes and of its names' trigrams, and its unified view without vectors."""
 
-    def __init__(self, cat: Catalog, postings: DataFrame, trigrams: DataFrame):
+    def __init__(self, cat: Catalog, postings: DataFrame, trigrams: DataFrame, view: DataFrame | None = None):
         self.cat = cat
         self.postings = postings
         self.trigrams = trigrams
+        self.view = context_view(cat) if view is None else view
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> CatalogIndex:
         """The index that :meth:`write` stored in a folder."""
-        return cls(
-            read_catalog_snapshot(spark, f"{folder}/clean"), spark.read.parquet(f"{folder}/postings"), spark.read.parquet(f"{folder}/trigrams")
-        )
+        parts = (spark.read.parquet(f"{folder}/{part}") for part in ("postings", "trigrams", "view"))
+        return cls(read_catalog_snapshot(spark, f"{folder}/clean"), *parts)
 
     @staticmethod
     def write(cat: Catalog, folder: str) -> None:
@@ -85,16 +91,34 @@ class CatalogIndex:
         ]
         trigrams = trigram_postings(names[0].unionByName(names[1]).unionByName(names[2]))
         write_postings(trigrams, f"{folder}/trigrams", ("trigram", "entity_type", "entity_id"))
+        write_clustered(cut_lineage(context_view(cat)), f"{folder}/view")
 
-    def for_query(self, q: str, every_entity: bool = False) -> IndexedCatalog:
+    def vectors(self, pq: ParsedQuery) -> DataFrame:
+        """(entity_type, entity_id, search_vector) of all entities that can match, with the query's lexemes only.
+
+        These are the holders of a lexeme.  Every entity is among them when the query also matches those without any.
+        """
+        found = query_vectors(self.postings, pq)
+        if not pq.has_negation_only_clause:
+            return found
+        every = self.view.select(F.col("result_type").alias("entity_type"), "entity_id")
+        vector = F.coalesce("search_vector", F.array().cast(VECTOR_TYPE))
+        return every.join(found, ["entity_type", "entity_id"], "left").withColumn("search_vector", vector)
+
+    def view_for(self, q: str) -> DataFrame:
+        """Rows of the stored view that can match ``q``; filters on owner and schema reach its files."""
+        vectors = self.vectors(parse_query(q)).withColumnRenamed("entity_type", "result_type")
+        return self.view.join(vectors, ["result_type", "entity_id"]).select(*VIEW_COLUMNS)
+
+    def for_query(self, q: str) -> IndexedCatalog:
         """The catalog as a search for ``q`` needs it: only entities that hold one of its lexemes.
 
         Tables stay whole, since their columns may match.  So does everything
-        when ``q`` can match an entity without its lexemes, or with ``every_entity``.
+        when ``q`` can match an entity without its lexemes.
         """
         pq = parse_query(q)
         vectors = query_vectors(self.postings, pq)
-        everything = every_entity or pq.has_negation_only_clause
+        everything = pq.has_negation_only_clause
 
         def level(name: str, *columns: str) -> DataFrame:
             own = vectors.where(F.col("entity_type") == name).select(F.col("entity_id").alias("id"), "search_vector")

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexora.functions.match import filter_match, mark_words, with_cover_density, with_match, drop_helpers
@@ -22,6 +23,7 @@ from lexora.operators.index import postings_from_vectors, write_postings
 from lexora.operators.order import attach_count, page, with_positions
 from lexora.operators.vectors import VECTOR_TYPE
 from lexora.plans.search import IndexedCatalog, scope_filter, with_excerpts
+from lexora.session import cut_lineage
 
 VIEW_COLUMNS = [
     "result_type", "entity_id", "name", "description", "search_vector", "schema_id", "schema_name", "table_id",
@@ -48,22 +50,46 @@ def unified_view(ic: IndexedCatalog) -> DataFrame:
 # ------------------------------------------------------------ stored snapshots
 
 POINTER = "_CURRENT"
+CLUSTER_BITS = 6  # of each of schema and owner in the order of stored rows
+
+
+def _cluster(view: DataFrame) -> Column:
+    """A number that is near for rows near in schema and in owner: the bits of both ranks take turns.
+
+    Ranks are places among quantiles, so ids that hold many rows take up as much of the order as they need.
+    """
+    cuts = [k / (1 << CLUSTER_BITS) for k in range(1, 1 << CLUSTER_BITS)]
+    ids = ("schema_id", "owner_id")
+    bounds = view.agg(*(F.percentile_approx(c, cuts, 10_000).alias(c) for c in ids)).first()
+
+    def bits(name: str, shift: int) -> Column:
+        below = F.lit(0)
+        for cut in sorted(set(bounds[name] or [])):
+            below = below + (F.coalesce(name, F.lit(cut - 1)) > cut).cast("int")
+        parts = [F.shiftleft(F.shiftright(below, k).bitwiseAND(1), 2 * k + shift) for k in range(CLUSTER_BITS)]
+        return reduce(Column.__add__, parts)
+
+    return bits("schema_id", 1) + bits("owner_id", 0)
+
+
+def write_clustered(view: DataFrame, path: str) -> None:
+    """Store rows of the view so that a filter on schema alone and one on owner alone both skip files.
+
+    The rows are read three times, so they should be stored.
+    """
+    order = ["_cluster", "schema_id", "owner_id", "result_type", "entity_id"]
+    rows = view.withColumn("_cluster", _cluster(view))
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("_cluster").write.parquet(path)
 
 
 def write_snapshot(view: DataFrame, root: str) -> str:
     """Write the view and its postings under a fresh directory, then switch the pointer.
 
-    The view is clustered by (schema_id, owner_id) so owner and schema filters
-    skip row groups; postings are clustered by lexeme.
+    The view is clustered by schema and owner at once, the postings by lexeme.
     """
     spark = view.sparkSession
     snap = f"{root}/snapshot-{uuid.uuid4().hex}"
-    (
-        view.repartitionByRange("schema_id", "owner_id", "result_type", "entity_id")
-        .sortWithinPartitions("schema_id", "owner_id", "result_type", "entity_id")
-        .write.mode("errorifexists")
-        .parquet(f"{snap}/view")
-    )
+    write_clustered(cut_lineage(view), f"{snap}/view")
     stored = spark.read.parquet(f"{snap}/view")
     post = postings_from_vectors(
         stored.select(F.col("result_type").alias("entity_type"), "entity_id", "search_vector")
@@ -144,14 +170,17 @@ def search_unified(view: DataFrame, q: str, owner_id=None, schema_id=None, page_
 
 
 def search_with_parents(view: DataFrame, q: str, owner_id=None, schema_id=None, page_no: int = 1,
-                    page_size: int = 20, factor: float = 0.8) -> DataFrame:
-    """All flat hits plus the table of each matching column at ``factor`` x its best column rank, paged together."""
+                        page_size: int = 20, factor: float = 0.8, tables: DataFrame | None = None) -> DataFrame:
+    """All flat hits plus the table of each matching column at ``factor`` x its best column rank, paged together.
+
+    ``tables`` is a view with the rows of all tables, if ``view`` has only those that can match.
+    """
     hits = flat_hits(view, q, owner_id, schema_id)
     cand_cols = hits.where(F.col("result_type") == "column")
     best = cand_cols.groupBy("table_id").agg(F.max("rank").alias("_best"))
     cand_tables = hits.where(F.col("result_type") == "table").select(F.col("entity_id").alias("table_id"))
     missing = best.join(cand_tables, "table_id", "left_anti")
-    tables = view.where(F.col("result_type") == "table")
+    tables = (view if tables is None else tables).where(F.col("result_type") == "table")
     added = tables.join(missing.withColumnRenamed("table_id", "entity_id"), "entity_id", "inner").select(
         "result_type", "entity_id", "name",
         F.col("name").alias("name_highlight"),
@@ -170,25 +199,26 @@ def hybrid_order() -> list:
     return [F.col("score").desc(), F.col("entity_type").asc(), F.col("entity_id").asc()]
 
 
-def search_hybrid(view: DataFrame, trigrams: DataFrame, q: str, fuzzy_text: str, threshold: float = 0.3) -> DataFrame:
+def search_hybrid(names: DataFrame, vectors: DataFrame, trigrams: DataFrame, q: str, fuzzy_text: str,
+                  threshold: float = 0.3) -> DataFrame:
     """Entities matching q or with a name similar to ``fuzzy_text``, by the better score.
 
-    Fuzzy candidates come from ``trigrams``, the postings of the names, so names sharing no trigram
-    with the text are never compared.
+    ``vectors`` holds the entities that can match q, and ``trigrams`` the postings of the names.  Only
+    entities found through one of them are compared, and only those that pass are looked up in ``names``.
     """
     pq = parse_query(q)
-    ents = view.select(F.col("result_type").alias("entity_type"), "entity_id", "name", "search_vector")
-    fuzzy = similar_by_postings(trigrams, fuzzy_text, 0.0)
-    text = drop_helpers(with_match(ents, pq, out="_m"))
-    cand = text.join(fuzzy, ["entity_type", "entity_id"], "left").where(
+    keys = ["entity_type", "entity_id"]
+    text = drop_helpers(with_match(vectors, pq, out="_m"))
+    cand = text.join(similar_by_postings(trigrams, fuzzy_text, 0.0), keys, "full_outer").where(
         F.col("_m") | (F.col("similarity") >= threshold)
     )
-    out = cand.select(
-        "entity_type", "entity_id", "name",
+    vector = F.coalesce("search_vector", F.array().cast(VECTOR_TYPE))
+    scored = cand.withColumn("search_vector", vector).select(
+        *keys,
         F.round(F.coalesce(F.col("similarity"), F.lit(0.0)), 6).alias("fuzzy_score"),
         frequency_rank(pq, F.col("search_vector")).alias("fts_score"),
     ).withColumn("score", F.round(F.greatest("fuzzy_score", "fts_score"), 6))
-    return with_positions(out, hybrid_order()).select(
+    return with_positions(scored.join(names, keys), hybrid_order()).select(
         "entity_type", "entity_id", "name", "fuzzy_score", "fts_score", "score", "position"
     )
 

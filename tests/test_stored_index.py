@@ -1,10 +1,17 @@
 """Searches of the stored index return what a scan of the catalog returns, and read only what they need."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lexora import jobs
+from lexora.functions.match import filter_match
+from lexora.functions.query import parse_query
 from lexora.operators.documents import search_documents
 from lexora.plans import search as se
+from lexora.plans import unified as un
 from lexora.plans.stored import CatalogIndex, kept_index
 
 
@@ -28,6 +35,48 @@ def test_only_postings_of_the_query_are_read(stored):
     assert "In(lexeme, [account,user])" in text and "ArrowEvalPython" not in text
 
 
+@pytest.mark.parametrize("q", ["user", '"user account" or customer', "order -user", "-user", "the"])
+def test_stored_view_equals_scan(stored, golden_index, q):
+    def found(view):
+        return sorted(map(repr, filter_match(view, parse_query(q)).drop("search_vector").collect()))
+
+    assert found(stored.view_for(q)) == found(un.unified_view(golden_index))
+
+
+@pytest.mark.parametrize("job", [
+    jobs.match_websearch, jobs.match_phrase, jobs.rank_cover_density, jobs.rank_tiered, jobs.rank_frequency, jobs.highlight_name,
+    jobs.indirect_match, jobs.parent_expand, jobs.dedupe_best, jobs.union_entities, jobs.total_count,
+])
+def test_matching_jobs_read_postings(spark, stored, monkeypatch, job):
+    monkeypatch.setattr(jobs, "search_index", lambda *_: stored)
+    plan = job(spark, "unused", q="user account")._jdf.queryExecution().executedPlan().toString()
+    assert "In(lexeme, [account,user])" in plan and "ArrowEvalPython" not in plan
+
+
+def test_view_files_are_skipped_by_schema_and_by_owner(spark, tmp_path):
+    shuffled = F.xxhash64("id")
+    rows = spark.range(20_000).select(  # one schema and one owner hold a third of the rows
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.pmod(shuffled, F.lit(200))).alias("schema_id"),
+        F.when(F.col("id") % 3 == 1, 9).when(F.col("id") % 7 > 0, F.pmod(shuffled, F.lit(211))).alias("owner_id"),
+        F.lit("column").alias("result_type"), F.col("id").alias("entity_id"),
+    )
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        un.write_clustered(rows, f"{tmp_path}/view")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert spark.read.parquet(f"{tmp_path}/view").count() == 20_000
+    groups = [pq.read_metadata(f).row_group(0) for f in Path(tmp_path, "view").glob("*.parquet")]
+    for place in (0, 1):
+        ranges = [g.column(place).statistics for g in groups]
+        read = sum(r.has_min_max and r.min <= 150 <= r.max for r in ranges)
+        assert 0 < read <= len(groups) / 2
+
+
 def test_kept_index_follows_its_tables(spark, tmp_path):
     table, built = f"{tmp_path}/t.parquet", []
 
