@@ -33,6 +33,7 @@ from lexora.operators.index import (
 )
 from lexora.operators.order import with_positions
 from lexora.operators.vectors import VECTOR_TYPE, vector_backfill, write_vectors
+from lexora.plans import reports
 from lexora.plans import requests as rq
 from lexora.plans import search as se
 from lexora.plans import unified as un
@@ -610,6 +611,41 @@ def spelling_suggestions(spark, root, index: str | None = None):
     return spelling.spelling_suggestions(asked, _named_entities(stored.cat), stored.postings)
 
 
+def _valid_requests(spark: SparkSession, root: str) -> DataFrame:
+    return rq.validate_requests(requests(spark, root)).where("valid")
+
+
+def search_latency_profile(spark, root, index: str | None = None):
+    """For each normalised query its hits, the postings that it reads and the pages asked for."""
+    stored = search_index(spark, root, index)
+    return reports.latency_profile(stored.cat, _valid_requests(spark, root), stored.postings)
+
+
+def query_completions(spark, root, out: str | None = None, index: str | None = None):
+    """Store, in order of the typed text, the most asked searches that begin with it and find something."""
+    out = out or work_dir(spark, "completions")
+    found = cut_lineage(reports.query_completions(search_latency_profile(spark, root, index)))
+    write_postings(found, out, ("typed", "position"))
+    return spark.read.parquet(out)
+
+
+def search_release_check(spark, root, index: str | None = None):
+    """Before the feed is published: what it changes on the result page of every logged request."""
+    stored = search_index(spark, root, index)
+    return reports.release_check(stored.cat, stored.postings, changes(spark, root), _valid_requests(spark, root))
+
+
+def documentation_backlog(spark, root, index: str | None = None):
+    """Tables with missing descriptions and how many logged searches show them."""
+    stored = search_index(spark, root, index)
+    return reports.documentation_backlog(stored.cat, _valid_requests(spark, root), stored.postings)
+
+
+def description_suggestions(spark, root):
+    """A description for every column without one, from equally named columns."""
+    return reports.description_suggestions(clean(spark, root))
+
+
 # ------------------------------------------------------------------ streams
 
 
