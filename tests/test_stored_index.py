@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexora import jobs
+from lexora.functions.analyze import analyze_text
 from lexora.functions.match import filter_match
 from lexora.functions.query import parse_query
 from lexora.operators.documents import search_documents
+from lexora.operators.index import postings_from_vectors
+from lexora.operators.vectors import with_entity_vector
 from lexora.plans import search as se
 from lexora.plans import unified as un
 from lexora.plans.stored import CatalogIndex, kept_index
@@ -99,3 +102,19 @@ def test_document_search_through_postings(spark, tmp_path):
     for q in ("red fox", "hen OR red", "fox -red", "-fox"):
         found = jobs.documents_search(spark, str(tmp_path), q)
         assert sorted(map(repr, found.collect())) == sorted(map(repr, search_documents(docs, q).collect())), q
+
+
+def test_vectors_and_postings_of_odd_texts(spark):
+    rows = [(1, "the user_id", "User of\tthe ids"), (2, None, None), (3, "", "the 名前 the"), (4, "the", ""), (5, "a b a", None)]
+    vectors = with_entity_vector(spark.createDataFrame(rows, "entity_id long, name string, description string").coalesce(1))
+    expected = {}
+    for entity_id, *texts in rows:
+        last, own = 0, []
+        for text, weight in zip(texts, "AB"):
+            own += [(lexeme, pos + last, weight) for lexeme, pos in analyze_text(text)]
+            last = own[-1][1] if own else 0
+        expected[entity_id] = own
+    assert {r.entity_id: [tuple(e) for e in r.search_vector] for r in vectors.collect()} == expected
+    found = {(r.lexeme, r.entity_id): [tuple(p) for p in r.positions] for r in postings_from_vectors(vectors, ("entity_id",)).collect()}
+    keys = {(lexeme, k) for k, own in expected.items() for lexeme, _, _ in own}
+    assert found == {(lexeme, k): [(pos, w) for lx, pos, w in expected[k] if lx == lexeme] for lexeme, k in keys}
