@@ -14,6 +14,7 @@ from lexora.operators.documents import search_documents
 from lexora.operators.index import postings_from_vectors
 from lexora.operators.vectors import with_entity_vector
 from lexora.plans import search as se
+from lexora.plans import stored as stored_plans
 from lexora.plans import unified as un
 from lexora.plans.stored import CatalogIndex, kept_index
 
@@ -104,6 +105,17 @@ def test_document_search_through_postings(spark, tmp_path):
         assert sorted(map(repr, found.collect())) == sorted(map(repr, search_documents(docs, q).collect())), q
 
 
+def test_searches_store_only_the_parts_that_they_need(spark, golden, tmp_path, monkeypatch):
+    for name, rows in golden.as_dict().items():
+        rows.write.parquet(f"{tmp_path}/catalog_{name}.parquet")
+    written = []
+    for name in ("write_trigrams", "write_view"):
+        monkeypatch.setattr(stored_plans, name, lambda cat, path, name=name, write=getattr(stored_plans, name): (written.append(name), write(cat, path)))
+    assert jobs.match_all(spark, str(tmp_path), "user account").count() > 0 and written == []
+    assert jobs.search_unified(spark, str(tmp_path), "user").count() > 0 and written == ["write_view"]
+    assert jobs.search_hybrid(spark, str(tmp_path), "user", "usr").count() > 0 and written == ["write_view", "write_trigrams"]
+
+
 def test_vectors_and_postings_of_odd_texts(spark):
     rows = [(1, "the user_id", "User of\tthe ids"), (2, None, None), (3, "", "the 名前 the"), (4, "the", ""), (5, "a b a", None)]
     vectors = with_entity_vector(spark.createDataFrame(rows, "entity_id long, name string, description string").coalesce(1))
