@@ -2,16 +2,18 @@
 
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from lexora import jobs
+from lexora import jobs, session
 from lexora.functions.highlight import fragments
 from lexora.operators.changes import CHANGES_SCHEMA
 from lexora.operators.index import POSTING_COLUMNS, postings_from_vectors
 from lexora.plans.requests import REQUESTS_SCHEMA
 from lexora.plans.unified import current_snapshot
+from lexora.session import cut_lineage, passing_scratch
 from lexora.streaming import index_upkeep
 
 NOON = datetime(2024, 5, 1, 12)
@@ -131,3 +133,21 @@ def test_upkeep_writes_changes_only_and_survives_a_crash(spark, golden, tmp_path
 def test_streamed_requests_are_answered(spark, folder, tmp_path):
     rows = jobs.search_stream(spark, folder, str(tmp_path)).orderBy("position").collect()
     assert [tuple(r) for r in rows] == [(2, 1, "schema", 1, 5.4, 2), (2, 2, "table", 2, 4.4, 2)]
+
+
+def test_passing_scratch_goes_with_its_block(spark):
+    kept = cut_lineage(spark.range(3))
+    with passing_scratch():
+        outer = cut_lineage(spark.range(4))
+        files = outer.inputFiles()
+        with passing_scratch():
+            inner = cut_lineage(spark.range(5)).inputFiles()
+        assert outer.count() == 4 and not any(Path(urlparse(f).path).exists() for f in inner)
+    assert not any(Path(urlparse(f).path).exists() for f in files)
+    assert kept.count() == 3
+
+
+def test_index_upkeep_leaves_no_scratch(spark, golden, tmp_path):
+    before = set(session._made)
+    index_upkeep.IndexState.create(spark, golden, f"{tmp_path}/state", with_view=True)
+    assert set(session._made) == before
