@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 import struct
+from itertools import islice
 from unicodedata import is_normalized
 
 from pyspark.sql import SparkSession
@@ -32,7 +33,8 @@ class WordEncoder:
     white space and treats what stands between it on its own.
     """
 
-    LONGEST, MOST = 40, 1_000_000  # length and number of the words remembered
+    LONGEST, MOST = 40, 300_000  # length and number of the words remembered
+    FIRST = 100_000  # words that stay when there are too many: usual ones come early, most later ones only once
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -45,7 +47,7 @@ class WordEncoder:
     def encode(self, text: str | None) -> bytes:
         """A null text counts as empty."""
         if len(self.known) > self.MOST:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), self.FIRST))
         known, words = self.known, (text or "").replace("\n", " ").split(" ")
         new = {word: _parts(word) for word in set(words) if word not in known}
         parts = [part for part in {p for own in new.values() for p in own} if part not in known]
